@@ -51,6 +51,8 @@ def duck(base_dir: str):
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
