@@ -66,3 +66,10 @@ def ordered_pairs_in_list(c) -> F.Column:
             ),
         )
     )
+
+
+def credits_from_array(tracks: DataFrame, col: str = "artists") -> DataFrame:
+    """(name, artist) from an already parsed artist array, for titled tracks."""
+    return tracks.where(F.col("name").isNotNull()).select(
+        "name", F.explode(F.coalesce(F.col(col), F.array().cast("array<string>"))).alias("artist")
+    )
