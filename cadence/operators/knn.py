@@ -1,0 +1,102 @@
+"""Exact k-nearest-neighbour join by grid cells and a two-pass radius bound.
+
+Pairing every seed with every track is quadratic. Instead, tracks are put in
+cells of an equal-frequency grid over three feature dimensions (the three
+with the widest spread). Distance in those three dimensions never exceeds
+the full distance, which makes the search exact:
+
+1. each seed meets the tracks of its own and neighbouring cells; its k-th
+   nearest there bounds the true k-th distance from above (r);
+2. each seed then meets the tracks of every cell within r of it in the three
+   grid dimensions, which contains every track within r in all seven; the
+   k nearest of those are the answer.
+
+Both passes are equi-joins on the cell number followed by a per-seed top-k
+(``row_number`` with a partial limit before the shuffle). A seed whose
+neighbourhood holds fewer than k tracks falls back to every cell.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _bin(x, bounds) -> F.Column:
+    arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+    return F.size(F.filter(arr, lambda b: b <= x))
+
+
+def _sq(cols_a, cols_b) -> F.Column:
+    return reduce(lambda x, y: x + y, [(a - b) * (a - b) for a, b in zip(cols_a, cols_b)])
+
+
+def knn_join(seeds: DataFrame, cands: DataFrame, features, k: int = 10, cell_size: int = 40, rel_err: float = 0.001) -> DataFrame:
+    """(seed_id, rank, track_id, distance): each seed's k nearest candidates, ties by id.
+
+    ``seeds`` has (seed_id, *features) and ``cands`` (track_id, *features),
+    all features non-null; a candidate never pairs with its own id.
+    """
+    features = list(features)
+    n = cands.count()
+    if n == 0:
+        return seeds.sparkSession.createDataFrame([], "seed_id string, rank int, track_id string, distance double")
+    per_dim = max(1, round((n / cell_size) ** (1.0 / 3.0)))
+    probs = [i / per_dim for i in range(1, per_dim)]
+    qs = cands.stat.approxQuantile(features, [0.25, 0.75] + probs, rel_err)
+    spread = {f: q[1] - q[0] for f, q in zip(features, qs)}
+    dims = sorted(features, key=lambda f: (-spread[f], features.index(f)))[:3]
+    bounds = {f: sorted(set(qs[features.index(f)][2:])) for f in dims}
+    sizes = {f: len(bounds[f]) + 1 for f in dims}
+
+    def cell_of(bins):
+        return (bins[0] * F.lit(sizes[dims[1]]) + bins[1]) * F.lit(sizes[dims[2]]) + bins[2]
+
+    cells = cands.select(
+        "track_id", *features, cell_of([_bin(F.col(f), bounds[f]) for f in dims]).alias("cell")
+    )
+
+    def cells_between(lo_bins, hi_bins):
+        # every cell whose bin lies in [lo, hi] in each grid dimension
+        a, b, c = (F.sequence(lo, hi) for lo, hi in zip(lo_bins, hi_bins))
+        return F.flatten(
+            F.transform(a, lambda i: F.flatten(F.transform(b, lambda j: F.transform(c, lambda l: (i * F.lit(sizes[dims[1]]) + j) * F.lit(sizes[dims[2]]) + l))))
+        )
+
+    def nearest(probe: DataFrame) -> DataFrame:
+        joined = probe.join(cells.withColumnRenamed("cell", "c"), "c").where(F.col("track_id") != F.col("seed_id"))
+        d = F.sqrt(_sq([F.col(f) for f in features], [F.col("s_" + f) for f in features]))
+        scored = joined.select("seed_id", "track_id", d.alias("distance"), *(["r"] if "r" in probe.columns else []))
+        if "r" in probe.columns:
+            scored = scored.where(F.col("r").isNull() | (F.col("distance") <= F.col("r")))
+        w = Window.partitionBy("seed_id").orderBy("distance", "track_id")
+        return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+    s = seeds.select("seed_id", *[F.col(f).alias("s_" + f) for f in features])
+    bins = [_bin(F.col("s_" + f), bounds[f]) for f in dims]
+    first = s.select(
+        "seed_id",
+        *[F.col("s_" + f) for f in features],
+        F.explode(
+            cells_between(
+                [F.greatest(b - 1, F.lit(0)) for b in bins],
+                [F.least(b + 1, F.lit(sizes[f] - 1)) for b, f in zip(bins, dims)],
+            )
+        ).alias("c"),
+    )
+    bound = nearest(first).groupBy("seed_id").agg(
+        F.when(F.count(F.lit(1)) >= k, F.max("distance")).alias("r")
+    )
+    withr = s.join(bound, "seed_id", "left")
+    r = F.col("r")
+    lo = [F.when(r.isNull(), F.lit(0)).otherwise(_bin(F.col("s_" + f) - r, bounds[f])) for f in dims]
+    hi = [
+        F.when(r.isNull(), F.lit(sizes[f] - 1)).otherwise(
+            F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds[f]]) if bounds[f] else F.array().cast("array<double>"), lambda b: b <= F.col("s_" + f) + r))
+        )
+        for f in dims
+    ]
+    second = withr.select("seed_id", "r", *[F.col("s_" + f) for f in features], F.explode(cells_between(lo, hi)).alias("c"))
+    return nearest(second).select("seed_id", F.col("rank").cast("int"), "track_id", "distance")

@@ -230,3 +230,27 @@ FROM c JOIN chosen USING (id) GROUP BY c.id"""
 SEED_CANDIDATES_SQL = seed_candidates_sql()
 SIMILAR_TRACKS_SQL = similar_tracks_sql()
 GENRE_ARTIST_PROFILES_SQL = genre_artist_profiles_sql()
+
+
+def nearest_tracks_for_seeds(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each seed named in the pair table, its ``k`` nearest current tracks (exact)."""
+    from cadence.functions.distance import all_present
+    from cadence.operators.knn import knn_join
+
+    tracks = current_tracks(spark, base_dir).where(all_present(FEATURES)).select("id", *FEATURES)
+    seed_ids = tables.track_pairs(spark, base_dir).select(F.col("id2").alias("id")).where(
+        F.col("id").isNotNull()
+    ).distinct()
+    seeds = tracks.join(seed_ids, "id", "left_semi").withColumnRenamed("id", "seed_id")
+    return knn_join(seeds, tracks.withColumnRenamed("id", "track_id"), FEATURES, k)
+
+
+NEAREST_TRACKS_FOR_SEEDS_SQL = f"""WITH {q.CURRENT_TRACKS},
+c AS (SELECT * FROM current_tracks WHERE {" AND ".join(f"{f} IS NOT NULL" for f in FEATURES)}),
+s AS (SELECT * FROM c WHERE id IN (SELECT id2 FROM track_pairs WHERE id2 IS NOT NULL)),
+d AS (SELECT s.id AS seed_id, c.id AS track_id,
+             sqrt({" + ".join(f"(c.{f} - s.{f}) * (c.{f} - s.{f})" for f in FEATURES)}) AS distance
+      FROM s JOIN c ON c.id <> s.id)
+SELECT seed_id, rank::INTEGER AS rank, track_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed_id ORDER BY distance, track_id) AS rank FROM d)
+WHERE rank <= 10"""
