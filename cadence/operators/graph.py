@@ -62,39 +62,57 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 500, check_every: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 500, check_every: int = 10
 ) -> DataFrame:
     """(node, pagerank) on a weighted undirected graph without isolated nodes.
 
     Power iteration of rank(v) = (1 - d) / N + d * sum(rank(u) * w(u, v) / W(u)).
     Every ``check_every`` rounds the ranks are checkpointed and the run stops
-    once no score changed by more than ``tol`` of itself in the last round;
-    the error left is then within about ``tol * d / (1 - d)`` relative. The
-    scores sum to 1.
+    once no score changed by more than ``tol`` of itself since the previous
+    check; the error left is then within about ``tol * d / (1 - d)``
+    relative. The scores sum to 1.
     """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     totals = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
-    flow = _cut(edges.join(totals, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")))
-    nodes = nodes_of(edges)
-    n = nodes.count()
-    ranks = _cut(nodes.select("node", F.lit(1.0 / n).alias("rank")))
+    # The edge list and the ranks are hash-partitioned on the node id the
+    # same way, and checkpoints keep that partitioning, so each round joins
+    # them without moving either and shuffles only the contributions.
+    flow = _cut(
+        edges.join(totals, "src")
+        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
+        .repartition(parts, "src")
+    )
+    n = totals.count()
+    grand = totals.agg(F.sum("total_w")).first()[0]
     base = (1.0 - damping) / n
+    # Start from the teleport share plus the random walk's own stationary
+    # distribution (weight / total weight on an undirected graph), which is
+    # already close to the answer.
+    ranks = _cut(
+        totals.select(
+            F.col("src").alias("node"),
+            (F.lit(base) + F.lit(damping) * F.col("total_w") / F.lit(grand)).alias("rank"),
+        ).repartition(parts, "node")
+    )
+    checked = ranks
     for i in range(1, max_rounds + 1):
-        contrib = (
+        # Every node has a neighbour, so every node receives a contribution and
+        # the new rank needs nothing but the contributions: the rounds form a
+        # straight chain, each reading the previous one once.
+        ranks = (
             flow.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("s"))
-        )
-        nxt = ranks.join(contrib, "node", "left").select(
-            "node",
-            (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev"),
+            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
         )
         if i % check_every and i < max_rounds:
-            ranks = nxt.select("node", "rank")
             continue
-        nxt = _cut(nxt)
-        delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0] or 0.0
-        ranks = nxt.select("node", "rank")
+        ranks = _cut(ranks.repartition(parts, "node"))
+        last = checked.select("node", F.col("rank").alias("prev"))
+        delta = ranks.join(last, "node").agg(
+            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))
+        ).first()[0] or 0.0
+        checked = ranks
         if delta < tol:
             break
     return ranks

@@ -17,6 +17,19 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.session import shared_dir
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder once, for jobs that pass over it many times.
+
+    Iterative fits read their input every round; reading a checkpoint avoids
+    re-running the plan (and its shuffles) each time, and unlike a cache it
+    survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def assemble(df: DataFrame, cols, out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(
@@ -37,23 +50,29 @@ def nearest_center(cols, centers) -> F.Column:
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def kmeans_fixed_point(points: DataFrame, cols, k: int = 8, seed: int = 7, max_rounds: int = 200) -> DataFrame:
+def kmeans_fixed_point(
+    points: DataFrame, cols, k: int = 8, seed: int = 7, max_rounds: int = 200, settle: float = 1e-12
+) -> DataFrame:
     """(id, cluster): k-means whose result is a fixed point of Lloyd's step.
 
     Spark ML's k-means (k-means|| start) does the bulk of the work; Lloyd
-    rounds then continue over native expressions until every point's
-    nearest centre is the mean of its own cluster, and an emptied cluster is
-    re-seeded with the point farthest from its centre.
+    rounds then continue over native expressions until the centres stop
+    moving (by ``settle``), so every point's nearest centre is the mean of
+    its own cluster. A cluster left empty is re-seeded with the point
+    farthest from its old centre.
     """
+    points = materialize(points.select("id", *cols))
     vec = assemble(points, cols)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(centers[-1])
-    pts = points.select("id", *cols)
     for _ in range(max_rounds):
-        assigned = pts.withColumn("cluster", nearest_center(cols, centers))
-        stats = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()}
+        assigned = points.withColumn("cluster", nearest_center(cols, centers))
+        stats = {
+            r["cluster"]: r
+            for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+        }
         new = []
         for i in range(k):
             if i in stats:
@@ -61,10 +80,11 @@ def kmeans_fixed_point(points: DataFrame, cols, k: int = 8, seed: int = 7, max_r
             else:
                 far = assigned.withColumn("_d", _sq_dist(cols, centers[i])).orderBy(F.desc("_d"), "id").first()
                 new.append([float(far[c]) for c in cols])
-        if new == centers and len(stats) == k:
-            return assigned.select("id", "cluster")
+        moved = max(abs(a - b) for ca, cb in zip(new, centers) for a, b in zip(ca, cb))
         centers = new
-    return pts.withColumn("cluster", nearest_center(cols, centers)).select("id", "cluster")
+        if moved <= settle and len(stats) == k:
+            break
+    return points.withColumn("cluster", nearest_center(cols, centers)).select("id", "cluster")
 
 
 def least_squares_fit(rows: DataFrame, label: str, cols) -> DataFrame:
@@ -86,7 +106,7 @@ def logistic_fit(rows: DataFrame, label_col: str, cols, newton_rounds: int = 8)
     """
     import numpy as np
 
-    vec = assemble(rows.select("id", F.col(label_col).cast("double").alias("label"), *cols), cols)
+    vec = materialize(assemble(rows.select("id", F.col(label_col).cast("double").alias("label"), *cols), cols))
     model = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=0.0, maxIter=200, tol=1e-10
     ).fit(vec)
@@ -120,6 +140,7 @@ def multiclass_fit(train: DataFrame, score: DataFrame, cols) -> DataFrame:
     """
     from pyspark.ml.feature import StringIndexer
 
+    train = materialize(train)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc").fit(train)
     model = LogisticRegression(
         featuresCol="features", labelCol="label_idx", family="multinomial", regParam=0.01, maxIter=100
