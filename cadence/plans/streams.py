@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.schemas import RAW_ARTISTS, RAW_TRACKS
 from cadence.session import run_dir
-from cadence.sources import versioned
 from cadence.sources.tables import table_path
 from cadence.streaming import jobs
 
@@ -47,15 +46,15 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str, work_dir: str | Non
 def stream_track_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     root, ck = _dirs(spark, "stream_track_upsert", work_dir)
     stream = jobs.snapshot_stream(spark, table_stream_source(base_dir, "raw_tracks"), RAW_TRACKS, max_files)
-    jobs.await_all(jobs.upsert_stream(stream, f"{root}/catalog", ck, RAW_TRACKS))
-    return versioned.read_current(spark, f"{root}/catalog", RAW_TRACKS)
+    jobs.await_all(jobs.upsert_stream(stream, f"{root}/catalog_log", ck, RAW_TRACKS))
+    return jobs.read_upserted(spark, f"{root}/catalog_log", RAW_TRACKS)
 
 
 def stream_artist_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     root, ck = _dirs(spark, "stream_artist_upsert", work_dir)
     stream = jobs.snapshot_stream(spark, table_stream_source(base_dir, "raw_artists"), RAW_ARTISTS, max_files)
-    jobs.await_all(jobs.upsert_stream(stream, f"{root}/artists", ck, RAW_ARTISTS))
-    return versioned.read_current(spark, f"{root}/artists", RAW_ARTISTS)
+    jobs.await_all(jobs.upsert_stream(stream, f"{root}/artist_log", ck, RAW_ARTISTS))
+    return jobs.read_upserted(spark, f"{root}/artist_log", RAW_ARTISTS)
 
 
 def stream_daily_export_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -69,7 +68,7 @@ def stream_collab_pair_counts(spark: SparkSession, base_dir: str, work_dir: str
     root, ck = _dirs(spark, "stream_collab_pair_counts", work_dir)
     stream = jobs.snapshot_stream(spark, table_stream_source(base_dir, "raw_tracks"), RAW_TRACKS, max_files)
     jobs.await_all(jobs.pair_count_stream(stream, f"{root}/out", ck))
-    return versioned.read_current(spark, f"{root}/out/pairs", jobs.PAIR_SCHEMA)
+    return jobs.read_pair_counts(spark, f"{root}/out")
 
 
 _NEWEST = "SELECT * FROM raw_tracks QUALIFY row_number() OVER (PARTITION BY id ORDER BY exported_at DESC) = 1"

@@ -5,10 +5,15 @@ keeps its progress in a checkpoint folder and writes through a sink that
 survives restarts:
 
 * the Parquet file sink, whose commit log makes appends exactly-once;
-* ``foreachBatch`` merges into versioned tables (see
-  ``cadence.sources.versioned``), tagged with the batch id so a batch that is
+* ``foreachBatch`` appends to logs of committed parts (see
+  ``cadence.sources.versioned``) whose readers resolve a replayed batch, or
+  merges into small versioned tables tagged with the batch id, so a batch
   replayed after a failure finds its commit and does not apply twice.
 
+Per-key state (newest row per id, seen (day, id) pairs, each track's current
+credit list) lives in Spark's state store, so each micro-batch costs what it
+touches rather than the size of the tables it maintains.
+
 Repeated deliveries are identical rows with the same ``ingested_at``, and the
 stream arrives in ``ingested_at`` order, so a watermark on ``ingested_at``
 lets the state store forget a delivered row once no copy of it can follow.
@@ -20,15 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.dates import utc_day
-from cadence.operators.collaboration import track_pair_counts
 from cadence.operators.snapshots import latest
 from cadence.operators.upsert import merge_newest
-from cadence.schemas import RAW_ARTISTS, RAW_TRACKS
+from cadence.schemas import RAW_TRACKS
 from cadence.sources import versioned
 
 ARRIVAL_SLACK = "1 hour"
 PAIR_SCHEMA = "artist string, artist2 string, num_collabs bigint"
-CREDIT_STATE_SCHEMA = "id string, exported_at timestamp, id_artists string"
 
 
 def snapshot_stream(spark: SparkSession, source: str, schema=RAW_TRACKS, max_files: int | None = None) -> DataFrame:
@@ -73,18 +76,34 @@ def divert_late(stream: DataFrame, late_dir: str, on_time_dir: str, checkpoint:
     return [q1, q2]
 
 
-def upsert_stream(stream: DataFrame, table_dir: str, checkpoint: str, schema, once: bool = True):
-    """Merge each micro-batch into a versioned table keyed by id, newest export winning."""
+def upsert_stream(stream: DataFrame, log_dir: str, checkpoint: str, schema, once: bool = True):
+    """Keep the newest snapshot per id in the state store; log each batch's changes.
 
-    def merge(batch: DataFrame, batch_id: int):
-        tag = f"b{batch_id}"
-        spark = batch.sparkSession
-        if versioned.has_tag(spark, table_dir, tag):
-            return
-        current = versioned.read_current(spark, table_dir, schema)
-        versioned.commit(merge_newest(current, batch), table_dir, tag)
+    A streaming aggregation keyed by id keeps the newest row (by
+    ``exported_at``) in the state store, which is partitioned by id across
+    executors and checkpointed incrementally. In update mode each batch emits
+    only the ids it touched, with their newest row so far, and those rows are
+    appended to a change log: a batch costs what it touches, never a rewrite
+    of the catalog. The catalog is the newest row per id over the log
+    (``read_upserted``); a replayed batch appends identical rows, which that
+    read resolves.
+    """
+    cols = [f.name for f in schema.fields]
+    newest = (
+        stream.groupBy("id")
+        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("exported_at")).alias("row"))
+        .select("row.*")
+    )
+
+    def append(batch: DataFrame, batch_id: int):
+        versioned.append_part(batch, log_dir, f"b{batch_id:012d}")
+
+    return _run(newest.writeStream.outputMode("update").foreachBatch(append), checkpoint, once).start()
 
-    return _run(stream.writeStream.foreachBatch(merge), checkpoint, once).start()
+
+def read_upserted(spark: SparkSession, log_dir: str, schema) -> DataFrame:
+    """The catalog kept by ``upsert_stream``: newest row per id over its change log."""
+    return latest(versioned.read_log(spark, log_dir, schema))
 
 
 def _replace_keys(table_dir: str, key: str, schema: str):
@@ -146,49 +165,71 @@ def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return snaps.join(ids, "day").select("day", "n_snapshots", "n_tracks")
 
 
-def pair_count_stream(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
-    """Artist-id pair counts over each track's newest snapshot, updated per batch.
+CHANGE_SCHEMA = "id string, sign int, ids array<string>"
+LIST_STATE_SCHEMA = "exported_at timestamp, ids array<string>"
+
 
-    Per batch: the newest snapshot of each track in the batch is compared with
-    the stored one; where it is newer, the old snapshot's pairs are retracted
-    and the new one's added, as signed deltas summed per pair. The pair table
-    commits before the per-track state, both tagged with the batch id, so a
-    replay skips whatever already committed and never applies a delta twice.
+def _newest_list_changes(key, frames, state):
+    """Per track: when a newer snapshot arrives, retract the old list and add the new one."""
+    import pandas as pd
+
+    frames = list(frames)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    at = rows["exported_at"]
+    i = int(at.values.argmax()) if len(rows) > 1 else 0
+    new_at = at.iloc[i]
+    if state.exists:
+        old_at, old_ids = state.get
+        if not new_at > pd.Timestamp(old_at):
+            return
+    ids = rows["ids"].iloc[i]
+    ids = [] if ids is None else list(ids)
+    out = {"id": [key[0]], "sign": [1], "ids": [ids]}
+    if state.exists:
+        out["id"].append(key[0])
+        out["sign"].append(-1)
+        out["ids"].append([] if old_ids is None else list(old_ids))
+    state.update((new_at.to_pydatetime(), ids))
+    yield pd.DataFrame(out)
+
+
+def pair_count_stream(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
+    """Artist-id pair counts over each track's newest snapshot, as a log of signed deltas.
+
+    ``applyInPandasWithState`` keeps, per track id, the newest export time and
+    credit list seen so far. A newer snapshot emits its list with sign +1 and
+    the replaced list with -1; older or repeated snapshots emit nothing. The
+    lists are parsed and paired by native expressions on either side of that
+    step, and the signed pair rows go to a Parquet file sink (exactly-once
+    appends). Pair counts are the sums of the log per pair (``read_pair_counts``),
+    so a batch costs what it touches.
     """
-    pairs_dir, state_dir = f"{out_dir}/pairs", f"{out_dir}/track_credits"
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    def apply(batch: DataFrame, batch_id: int):
-        spark = batch.sparkSession
-        tag = f"b{batch_id}"
-        state = versioned.read_current(spark, state_dir, CREDIT_STATE_SCHEMA)
-        newest = latest(batch.select("id", "exported_at", "id_artists"))
-        if not versioned.has_tag(spark, pairs_dir, tag):
-            old = state.join(newest.select("id"), "id")
-            o = old.select("id", F.col("exported_at").alias("old_at"), F.col("id_artists").alias("old_list"))
-            cmp = newest.join(o, "id", "left")
-            changed = cmp.where(F.col("old_at").isNull() | (F.col("exported_at") > F.col("old_at")))
-            added = track_pair_counts(changed.select("id_artists"))
-            removed = track_pair_counts(
-                changed.where(F.col("old_at").isNotNull()).select(F.col("old_list").alias("id_artists"))
-            ).withColumn("num_collabs", -F.col("num_collabs"))
-            current = versioned.read_current(spark, pairs_dir, PAIR_SCHEMA)
-            merged = (
-                current.unionByName(added)
-                .unionByName(removed)
-                .groupBy("artist", "artist2")
-                .agg(F.sum("num_collabs").cast("bigint").alias("num_collabs"))
-                .where(F.col("num_collabs") != 0)
-            )
-            versioned.commit(merged, pairs_dir, tag)
-        if not versioned.has_tag(spark, state_dir, tag):
-            versioned.commit(merge_newest(state, newest), state_dir, tag)
-
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint, once).start()
+    from cadence.functions.lists import list_elements
+    from cadence.operators.credits import ordered_pairs_in_list
+
+    lists = stream.select("id", "exported_at", list_elements("id_artists").alias("ids"))
+    changes = lists.groupBy("id").applyInPandasWithState(
+        _newest_list_changes, CHANGE_SCHEMA, LIST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    deltas = changes.select("sign", F.explode(ordered_pairs_in_list(F.col("ids"))).alias("p")).select(
+        F.col("p.artist").alias("artist"), F.col("p.artist2").alias("artist2"), "sign"
+    )
+    w = _run(deltas.writeStream.format("parquet").outputMode("append"), checkpoint, once)
+    return w.start(f"{out_dir}/pair_deltas")
+
+
+def read_pair_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    deltas = spark.read.schema("artist string, artist2 string, sign int").parquet(f"{out_dir}/pair_deltas")
+    return (
+        deltas.groupBy("artist", "artist2")
+        .agg(F.sum("sign").cast("bigint").alias("num_collabs"))
+        .where(F.col("num_collabs") != 0)
+    )
 
 
 def await_all(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
 
-
-ARTIST_SCHEMA = RAW_ARTISTS
