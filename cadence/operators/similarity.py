@@ -16,17 +16,22 @@ def score_pairs(pairs: DataFrame, features=FEATURES, suffix: str = "2") -> DataF
 
 
 def side_by_side(candidates: DataFrame, seed: DataFrame, seed_id: str) -> DataFrame:
-    """Attach the seed's features, suffixed ``2``, to every candidate row.
+    """Attach the seed's id and features, suffixed ``2``, to every candidate row.
 
-    ``seed`` holds at most one row, the seed's current snapshot, so it is
-    broadcast and joined on the seed id carried as a literal: a hash join
-    against one row with no shuffle of the candidates.
+    ``seed`` holds at most one row, the seed's current snapshot; its filter on
+    the id reaches the Parquet scan, so fetching it reads only that track's
+    row groups. Its seven values then become literals of the projection: no
+    join, no shuffle of the candidates. An unknown seed gives no rows.
     """
-    seed_side = seed.select(
-        F.col("id").alias("_seed"), *[F.col(f).alias(f + "2") for f in FEATURES]
-    )
-    return candidates.withColumn("_seed", F.lit(seed_id)).join(
-        F.broadcast(seed_side), "_seed"
+    row = seed.select("id", *FEATURES).first()
+    if row is None:
+        return candidates.where(F.lit(False)).select(
+            "*", F.lit(seed_id).alias("_seed"), *[F.lit(None).cast("double").alias(f + "2") for f in FEATURES]
+        )
+    return candidates.select(
+        "*",
+        F.lit(seed_id).alias("_seed"),
+        *[F.lit(row[f]).cast("double").alias(f + "2") for f in FEATURES],
     )
 
 

@@ -159,26 +159,56 @@ def convert_pair_delimiter(spark: SparkSession, base_dir: str, out_dir: str | No
     return converted
 
 
+def first_ids_by(raw: DataFrame, order_col, n: int) -> list[str]:
+    """The ``n`` distinct ids with the smallest ``order_col`` (a function of the id), ties by id.
+
+    Each task keeps only its smallest rows (a bounded top-k, no shuffle of
+    the table); repeated snapshots of an id can crowd the list, so the window
+    widens until it holds ``n`` distinct ids or the whole table.
+    """
+    ranked = raw.select("id", order_col.alias("_o")).where(F.col("id").isNotNull())
+    width, total = 4 * n, None
+    while True:
+        rows = ranked.orderBy("_o", "id").limit(width).collect()
+        ids: list[str] = []
+        for r in rows:
+            # equal ids have equal keys, so their rows are adjacent
+            if not ids or ids[-1] != r["id"]:
+                ids.append(r["id"])
+        if len(ids) >= n or len(rows) < width:
+            return ids[:n]
+        total = total if total is not None else ranked.count()
+        if width >= total:
+            return ids[:n]
+        width *= 4
+
+
+def _current_of(spark: SparkSession, base_dir: str, ids: list[str]) -> DataFrame:
+    """Newest snapshots of a few ids; the id filter reaches the Parquet scan."""
+    from cadence.operators.snapshots import latest
+
+    return latest(tables.raw_tracks(spark, base_dir).where(F.col("id").isin(ids)))
+
+
 def head_tracks(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` current tracks with the smallest ids."""
+    ids = first_ids_by(tables.raw_tracks(spark, base_dir), F.col("id"), n)
     return (
-        current_tracks(spark, base_dir)
+        _current_of(spark, base_dir, ids)
         .select("id", "name", "popularity", "artists", "id_artists", "release_date", "exported_at")
         .orderBy("id")
-        .limit(n)
     )
 
 
 def sample_tracks(spark: SparkSession, base_dir: str, n: int = 50, seed: int = 42) -> DataFrame:
-    """Exactly ``n`` current tracks: the smallest MD5 digests of ``seed:id``."""
+    """Exactly ``n`` current tracks: those with the smallest MD5 digests of ``seed:id``.
+
+    The digest depends only on the id, so the sample is chosen from the ids
+    alone and only the chosen tracks' snapshots are read in full.
+    """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id")))
-    return (
-        current_tracks(spark, base_dir)
-        .select("id", "name", digest.alias("_d"))
-        .orderBy("_d", "id")
-        .limit(n)
-        .select("id", "name")
-    )
+    ids = first_ids_by(tables.raw_tracks(spark, base_dir), digest, n)
+    return _current_of(spark, base_dir, ids).select("id", "name")
 
 
 def search_tracks_by_artist(spark: SparkSession, base_dir: str, pattern: str = "Lumbre del") -> DataFrame:

@@ -88,3 +88,10 @@ def test_repeated_artist_in_one_list(spark, tmp_path):
     assert [tuple(r) for r in c.collab_pairs_by_id(spark, base).collect()] == [("x", "y", 2)]
     top = [tuple(r) for r in c.artist_top_partners(spark, base).orderBy("artist_id").collect()]
     assert top == [("x", 1, "y", 1), ("y", 1, "x", 1)]
+
+
+def test_unknown_seed_gives_no_rows(spark, small):
+    from cadence.plans import similarity
+
+    assert similarity.similar_tracks(spark, small, seed_id="no such track").count() == 0
+    assert similarity.candidates(spark, small, "no such track").count() == 0
