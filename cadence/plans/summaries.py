@@ -9,6 +9,7 @@ from cadence.functions.dates import release_year
 from cadence.functions.lists import list_elements
 from cadence.plans import sqltext as q
 from cadence.plans.common import current_artists, current_tracks
+from cadence.sources import tables
 
 
 def artist_catalog_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +151,54 @@ GENRE_POPULARITY_SQL = f"""WITH {q.CURRENT_ARTISTS}, {_GENRE_SETS_SQL}
 SELECT g.genre, count(*)::BIGINT AS n_artists, avg(a.popularity) AS avg_popularity,
        sum(a.followers) AS total_followers
 FROM g JOIN current_artists a USING (id) GROUP BY g.genre"""
+
+
+def _first_last(cols) -> list:
+    """Aggregates taking each column's value at the oldest and newest export."""
+    out = []
+    for c in cols:
+        out.append(F.min_by(c, "exported_at").alias(f"first_{c}"))
+        out.append(F.max_by(c, "exported_at").alias(f"last_{c}"))
+    return out
+
+
+def artist_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per artist id: distinct snapshots, export span, and followers and popularity then and now.
+
+    Rows repeated in (id, exported_at) are copies, so they count once and
+    agree on their values; min_by and max_by combine partially in each task.
+    """
+    raw = tables.raw_artists(spark, base_dir)
+    return raw.groupBy(F.col("id").alias("artist_id")).agg(
+        F.count_distinct("exported_at").alias("n_snapshots"),
+        F.min("exported_at").alias("first_exported_at"),
+        F.max("exported_at").alias("last_exported_at"),
+        *_first_last(["followers", "popularity"]),
+    )
+
+
+def track_popularity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks exported more than once, with popularity at the first and last export and the change."""
+    raw = tables.raw_tracks(spark, base_dir)
+    per_track = raw.groupBy(F.col("id").alias("track_id")).agg(
+        F.count_distinct("exported_at").alias("n_snapshots"), *_first_last(["popularity"])
+    )
+    return per_track.where(F.col("n_snapshots") >= 2).select(
+        "track_id",
+        "n_snapshots",
+        "first_popularity",
+        "last_popularity",
+        (F.col("last_popularity") - F.col("first_popularity")).alias("popularity_change"),
+    )
+
+
+ARTIST_SNAPSHOT_HISTORY_SQL = """SELECT id AS artist_id, count(DISTINCT exported_at)::BIGINT AS n_snapshots,
+  min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at,
+  arg_min(followers, exported_at) AS first_followers, arg_max(followers, exported_at) AS last_followers,
+  arg_min(popularity, exported_at) AS first_popularity, arg_max(popularity, exported_at) AS last_popularity
+FROM raw_artists GROUP BY id"""
+
+TRACK_POPULARITY_CHANGES_SQL = """SELECT id AS track_id, count(DISTINCT exported_at)::BIGINT AS n_snapshots,
+  arg_min(popularity, exported_at) AS first_popularity, arg_max(popularity, exported_at) AS last_popularity,
+  arg_max(popularity, exported_at) - arg_min(popularity, exported_at) AS popularity_change
+FROM raw_tracks GROUP BY id HAVING count(DISTINCT exported_at) >= 2"""
