@@ -194,11 +194,11 @@ def track_popularity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 ARTIST_SNAPSHOT_HISTORY_SQL = """SELECT id AS artist_id, count(DISTINCT exported_at)::BIGINT AS n_snapshots,
   min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at,
-  arg_min(followers, exported_at) AS first_followers, arg_max(followers, exported_at) AS last_followers,
-  arg_min(popularity, exported_at) AS first_popularity, arg_max(popularity, exported_at) AS last_popularity
+  arg_min_null(followers, exported_at) AS first_followers, arg_max_null(followers, exported_at) AS last_followers,
+  arg_min_null(popularity, exported_at) AS first_popularity, arg_max_null(popularity, exported_at) AS last_popularity
 FROM raw_artists GROUP BY id"""
 
 TRACK_POPULARITY_CHANGES_SQL = """SELECT id AS track_id, count(DISTINCT exported_at)::BIGINT AS n_snapshots,
-  arg_min(popularity, exported_at) AS first_popularity, arg_max(popularity, exported_at) AS last_popularity,
-  arg_max(popularity, exported_at) - arg_min(popularity, exported_at) AS popularity_change
+  arg_min_null(popularity, exported_at) AS first_popularity, arg_max_null(popularity, exported_at) AS last_popularity,
+  arg_max_null(popularity, exported_at) - arg_min_null(popularity, exported_at) AS popularity_change
 FROM raw_tracks GROUP BY id HAVING count(DISTINCT exported_at) >= 2"""
