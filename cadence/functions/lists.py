@@ -48,6 +48,21 @@ def parse_list_text(c) -> Column:
     return F.when(is_list_text(c), unquoted)
 
 
+def parse_list_text_legacy(c) -> Column:
+    """The original notebook's tokenisation of list text, for comparing old exports.
+
+    Takes the text between the last ``]`` and the last ``[`` before it, splits
+    it at every comma and strips quotes (') and spaces from both ends of each
+    piece. Names holding commas split, double quotes stay, and ``[]`` gives a
+    single empty string. Text without brackets is null.
+    """
+    c = _col(c)
+    pattern = r"(?s)\[([^\[]*)\][^\]]*\z"
+    inner = F.regexp_extract(c, pattern, 1)
+    pieces = F.transform(F.split(inner, ",", -1), lambda x: F.btrim(x, F.lit("' ")))
+    return F.when(c.rlike(pattern), pieces)
+
+
 def list_elements(c) -> Column:
     """Parsed list, with null and malformed text giving an empty array.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import release_day
 from cadence.functions.delimited import to_double, whole_double_to_int, empty_to_null
-from cadence.functions.lists import list_elements, parse_list_text, render_bag
+from cadence.functions.lists import parse_list_text, parse_list_text_legacy, render_bag
 from cadence.operators.credits import aligned_credits as zip_credits
 from cadence.operators.credits import credit_positions
 from cadence.plans import sqltext as q
@@ -31,12 +31,17 @@ BAG_EXPORT_OPTIONS = {
 }
 
 
-def typed_tracks(raw: DataFrame) -> DataFrame:
-    """Raw track rows with list columns as arrays and a parsed ``release_day``."""
+def typed_tracks(raw: DataFrame, legacy: bool = False) -> DataFrame:
+    """Raw track rows with list columns as arrays and a parsed ``release_day``.
+
+    ``legacy=True`` splits list text the way the original notebook did (see
+    ``parse_list_text_legacy``), to reproduce exports made by it.
+    """
+    parse = parse_list_text_legacy if legacy else parse_list_text
     cols = []
     for f in raw.schema.fields:
         if f.name in ("artists", "id_artists"):
-            cols.append(parse_list_text(f.name).alias(f.name))
+            cols.append(parse(f.name).alias(f.name))
         else:
             cols.append(F.col(f.name))
         if f.name == "release_date":
@@ -56,10 +61,12 @@ def typed_artists(raw: DataFrame) -> DataFrame:
     )
 
 
-def prepare_tracks(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_tracks(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, legacy: bool = False
+) -> DataFrame:
     """Every raw track row typed and stored as Parquet; returns the stored table."""
     out = out_dir or run_dir(spark, "prepared_tracks")
-    typed_tracks(tables.raw_tracks(spark, base_dir)).write.mode("errorifexists").parquet(out)
+    typed_tracks(tables.raw_tracks(spark, base_dir), legacy).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -92,6 +99,21 @@ def export_bag_catalog(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.schema(schema).options(**read_opts, multiLine="true").csv(out)
 
 
+def read_bag_export(spark: SparkSession, path: str) -> DataFrame:
+    """Typed track rows from '_'-delimited bag files such as ``export_bag_catalog`` writes.
+
+    Spark's CSV reader handles the header of each file, quoting and gzip;
+    fields are read as text and typed with the same rules as the export-line
+    scans (bags to arrays, lenient numbers, empty text as null).
+    """
+    text_schema = ", ".join(f"`{n}` string" for n, _ in TRACK_COLUMNS)
+    opts = {k: v for k, v in BAG_EXPORT_OPTIONS.items() if k != "compression"}
+    raw = spark.read.schema(text_schema).options(**opts, multiLine="true").csv(path)
+    return raw.select(
+        *[exports.typed_value(F.col(n), kind).alias(n) for n, kind in exports.TRACK_EXPORT_TYPES]
+    )
+
+
 def _scan(spark, base_dir, prefix, columns, quarantine_dir, name):
     lines = exports.lines_of(tables.export_lines(spark, base_dir), prefix)
     rows, bad = exports.scan_typed(lines, columns, "_")
