@@ -84,6 +84,8 @@ def pagerank(
         .repartition(parts, "src")
     )
     n = totals.count()
+    if n == 0:
+        return spark.createDataFrame([], "node string, rank double")
     grand = totals.agg(F.sum("total_w")).first()[0]
     base = (1.0 - damping) / n
     # Start from the teleport share plus the random walk's own stationary

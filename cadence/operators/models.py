@@ -62,6 +62,12 @@ def kmeans_fixed_point(
     farthest from its old centre.
     """
     points = materialize(points.select("id", *cols))
+    n = points.count()
+    if n <= k:
+        # one cluster per point is the only split with no empty cluster
+        from pyspark.sql import Window
+
+        return points.select("id", (F.row_number().over(Window.orderBy("id")) - 1).cast("int").alias("cluster"))
     vec = assemble(points, cols)
     model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-9, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -90,8 +96,11 @@ def kmeans_fixed_point(
 def least_squares_fit(rows: DataFrame, label: str, cols) -> DataFrame:
     """(id, fitted): ordinary least squares with an intercept, no regularisation."""
     vec = assemble(rows.select("id", F.col(label).cast("double").alias("label"), *cols), cols)
+    if vec.limit(1).count() == 0:
+        return rows.sparkSession.createDataFrame([], "id string, fitted double")
+    # "auto" solves the normal equations and falls back to L-BFGS when they are singular
     model = LinearRegression(
-        featuresCol="features", labelCol="label", solver="normal", regParam=0.0, standardization=False
+        featuresCol="features", labelCol="label", solver="auto", regParam=0.0, standardization=False
     ).fit(vec)
     return model.transform(vec).select("id", F.col("prediction").alias("fitted"))
 
@@ -107,6 +116,12 @@ def logistic_fit(rows: DataFrame, label_col: str, cols, newton_rounds: int = 8)
     import numpy as np
 
     vec = materialize(assemble(rows.select("id", F.col(label_col).cast("double").alias("label"), *cols), cols))
+    n_rows, n_pos = vec.agg(F.count(F.lit(1)), F.sum("label")).first()
+    if not n_rows:
+        return rows.sparkSession.createDataFrame([], "id string, probability double")
+    if n_pos in (0, n_rows):
+        # one class only: the likelihood grows without bound toward that class
+        return vec.select("id", F.lit(float(n_pos > 0)).alias("probability"))
     model = LogisticRegression(
         featuresCol="features", labelCol="label", regParam=0.0, maxIter=200, tol=1e-10
     ).fit(vec)
@@ -125,7 +140,7 @@ def logistic_fit(rows: DataFrame, label_col: str, cols, newton_rounds: int = 8)
         for i in range(n):
             for j in range(i, n):
                 h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-        step = np.linalg.solve(h, g)
+        step = np.linalg.lstsq(h, g, rcond=None)[0]
         beta = beta + step
         if np.max(np.abs(step)) < 1e-12:
             break
@@ -141,6 +156,11 @@ def multiclass_fit(train: DataFrame, score: DataFrame, cols) -> DataFrame:
     from pyspark.ml.feature import StringIndexer
 
     train = materialize(train)
+    labels_seen = [r[0] for r in train.select("label").distinct().limit(2).collect()]
+    if len(labels_seen) < 2:
+        only = labels_seen[0] if labels_seen else None
+        out = score.select("id", F.lit(only).cast("string").alias("label"), F.lit(1.0).alias("probability"))
+        return out if only is not None else out.where(F.lit(False))
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc").fit(train)
     model = LogisticRegression(
         featuresCol="features", labelCol="label_idx", family="multinomial", regParam=0.01, maxIter=100

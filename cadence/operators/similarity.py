@@ -26,11 +26,11 @@ def side_by_side(candidates: DataFrame, seed: DataFrame, seed_id: str) -> DataFr
     row = seed.select("id", *FEATURES).first()
     if row is None:
         return candidates.where(F.lit(False)).select(
-            "*", F.lit(seed_id).alias("_seed"), *[F.lit(None).cast("double").alias(f + "2") for f in FEATURES]
+            "*", F.lit(seed_id).cast("string").alias("_seed"), *[F.lit(None).cast("double").alias(f + "2") for f in FEATURES]
         )
     return candidates.select(
         "*",
-        F.lit(seed_id).alias("_seed"),
+        F.lit(seed_id).cast("string").alias("_seed"),
         *[F.lit(row[f]).cast("double").alias(f + "2") for f in FEATURES],
     )
 

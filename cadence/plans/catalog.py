@@ -141,6 +141,11 @@ def scan_pair_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     lines = exports.lines_of(tables.export_lines(spark, base_dir), "pairs_")
     headers = exports.header_names(lines, ";").select("names").distinct().collect()
+    if not headers:
+        from cadence.schemas import TRACK_PAIRS
+
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRACK_PAIRS.fields)
+        return spark.createDataFrame([], f"file string, line_no bigint, {cols}")
     if len(headers) != 1:
         raise ValueError(f"pair files disagree on their header: {len(headers)} variants")
     names = list(headers[0]["names"])
