@@ -26,21 +26,46 @@ def title_credit_totals(mult: DataFrame) -> DataFrame:
     return mult.groupBy("name").agg(F.sum("m").alias("n"))
 
 
-def title_pair_counts(credits: DataFrame) -> DataFrame:
+# A title with more distinct artists than this is split into a grid of
+# cells for the self-join, so that no task pairs more than about CHUNK x CHUNK
+# credits of one title.
+TITLE_CHUNK = 2000
+
+
+def title_pair_counts(credits: DataFrame, chunk: int = TITLE_CHUNK) -> DataFrame:
     """(artist, artist2, num_collabs) over songs identified by title.
 
     Two credits of one title with artist < artist2 make a pair row. Counting
     (title, artist) first and summing m * m2 gives the same number as the
     plain self-join of credits, with far fewer join rows when a title repeats
-    an artist; the join on a very common title is split by adaptive skew
-    handling.
+    an artist.
+
+    A title with d > ``chunk`` distinct artists is salted on both sides: each
+    artist gets a bucket b in [0, s) with s = ceil(d / chunk), the left side
+    is copied to every (b, j) and the right side to every (i, b), so each pair
+    of credits meets in exactly one cell (b_left, b_right) and a cell holds at
+    most about chunk x chunk pairs. Other titles join as they are.
     """
     mult = credit_multiplicity(credits)
-    left = mult.select("name", "artist", "m")
-    right = mult.select("name", F.col("artist").alias("artist2"), F.col("m").alias("m2"))
+    sizes = mult.groupBy("name").agg(F.count(F.lit(1)).alias("d"))
+    # Hot titles are few; adaptive execution sees their size at run time and
+    # broadcasts them when small, or joins by shuffle when not.
+    hot = sizes.where(F.col("d") > chunk).select("name", F.ceil(F.col("d") / F.lit(chunk)).cast("int").alias("s"))
+    salted = mult.join(hot, "name", "left").select(
+        "name", "artist", "m", F.coalesce("s", F.lit(1)).alias("s")
+    ).withColumn("b", F.pmod(F.xxhash64("artist"), F.col("s")).cast("int"))
+    cells = F.sequence(F.lit(0), F.col("s") - 1)
+    left = salted.select("name", "artist", "m", F.col("b").alias("bi"), F.explode(cells).alias("bj"))
+    right = salted.select(
+        "name",
+        F.col("artist").alias("artist2"),
+        F.col("m").alias("m2"),
+        F.explode(cells).alias("bi"),
+        F.col("b").alias("bj"),
+    )
+    joined = left.join(right, ["name", "bi", "bj"])
     return (
-        left.join(right, "name")
-        .where(F.col("artist") < F.col("artist2"))
+        joined.where(F.col("artist") < F.col("artist2"))
         .groupBy("artist", "artist2")
         .agg(F.sum(F.col("m") * F.col("m2")).cast("bigint").alias("num_collabs"))
     )

@@ -95,3 +95,12 @@ def test_unknown_seed_gives_no_rows(spark, small):
 
     assert similarity.similar_tracks(spark, small, seed_id="no such track").count() == 0
     assert similarity.candidates(spark, small, "no such track").count() == 0
+
+
+def test_salted_titles_count_the_same(spark, small):
+    from cadence.operators import collaboration as op
+
+    credits = c._title_credits(spark, small)
+    plain = {(r[0], r[1]): r[2] for r in op.title_pair_counts(credits).collect()}
+    salted = {(r[0], r[1]): r[2] for r in op.title_pair_counts(credits, chunk=2).collect()}
+    assert plain == salted and len(plain) > 0
