@@ -96,3 +96,22 @@ def test_infer_missing_genres_hand_built(spark, tmp_path):
     ]
     base = write_tables(spark, tmp_path, raw_tracks=tracks, raw_artists=artists)
     assert [tuple(r) for r in graph.infer_missing_genres(spark, base).collect()] == [("x", "pop", 2)]
+
+
+def test_communities_split_two_dense_groups(spark, tmp_path):
+    from tests.conftest import track, write_tables
+
+    # Made-up catalog: a, b, c record together often, as do x, y, z; c and x
+    # share a single track.
+    rows = []
+    for i in range(3):
+        rows.append(track(f"g{i}", f"G{i}", "['A', 'B', 'C']", "['a', 'b', 'c']"))
+        rows.append(track(f"h{i}", f"H{i}", "['X', 'Y', 'Z']", "['x', 'y', 'z']"))
+    rows.append(track("bridge", "Bridge", "['C', 'X']", "['c', 'x']"))
+    base = write_tables(spark, tmp_path, raw_tracks=rows)
+    comm = {r[0]: r[1] for r in graph.collab_communities(spark, base).collect()}
+    assert comm["a"] == comm["b"] == comm["c"]
+    assert comm["x"] == comm["y"] == comm["z"]
+    assert comm["a"] != comm["x"]
+    comps = {r[0]: (r[1], r[2]) for r in graph.collab_components(spark, base).collect()}
+    assert set(comps.values()) == {("a", 6)}
