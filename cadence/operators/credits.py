@@ -18,13 +18,6 @@ def credits_by_name(tracks: DataFrame) -> DataFrame:
     )
 
 
-def credits_by_id(tracks: DataFrame, track_col: str = "track_id") -> DataFrame:
-    """(track id, artist id) per element of ``id_artists``; repeats kept."""
-    return tracks.select(
-        F.col("id").alias(track_col), F.explode(list_elements("id_artists")).alias("artist_id")
-    )
-
-
 def credit_positions(tracks: DataFrame) -> DataFrame:
     """(track_id, position, id_artist) per element of ``id_artists``, 1-based."""
     return tracks.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.distance import all_present, euclidean, pair_distance
+from cadence.functions.distance import euclidean, pair_distance
 from cadence.schemas import FEATURES
 
 
@@ -35,10 +35,6 @@ def side_by_side(candidates: DataFrame, seed: DataFrame, seed_id: str) -> DataFr
     )
 
 
-def has_all_features(features=FEATURES):
-    return all_present(features)
-
-
 def distance_to(seed_values: dict, features=FEATURES):
     """Distance from each row's features to fixed seed values (no join)."""
     return euclidean([F.col(f) for f in features], [F.lit(seed_values[f]) for f in features])

@@ -12,7 +12,7 @@ from cadence.operators.credits import aligned_credits as zip_credits
 from cadence.operators.credits import credit_positions
 from cadence.plans import sqltext as q
 from cadence.plans.common import current_artists, current_tracks
-from cadence.schemas import RAW_TRACKS, TRACK_COLUMNS
+from cadence.schemas import FEATURES, RAW_TRACKS, TRACK_COLUMNS
 from cadence.session import run_dir
 from cadence.sources import exports, tables
 
@@ -387,7 +387,7 @@ SCAN_PAIR_EXPORTS_SQL = f"""WITH s AS (SELECT file, line_no, {_fields_sql(';')}
   WHERE starts_with(file, 'pairs_') AND line_no > 1 AND line <> '')
 SELECT file, line_no, {", ".join(
     (f"nullif(fields[{i + 1}], '') AS {n}" if n in ("id", "id2") else f"TRY_CAST(nullif(fields[{i + 1}], '') AS DOUBLE) AS {n}")
-    for i, n in enumerate(["id", *exports.PAIR_FEATURES, "id2", *[f + "2" for f in exports.PAIR_FEATURES]])
+    for i, n in enumerate(["id", *FEATURES, "id2", *[f + "2" for f in FEATURES]])
 )} FROM s WHERE len(fields) = 16"""
 
 CONVERT_PAIR_DELIMITER_SQL = f"""WITH s AS (

@@ -96,7 +96,3 @@ TABLES = {
     "roles": ROLES,
     "ratings": RATINGS,
 }
-
-# Typed track row after preparation: list columns are arrays and release
-# dates gain a parsed day right after the source text.
-TRACK_ARRAY_COLUMNS = ("artists", "id_artists")

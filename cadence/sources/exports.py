@@ -21,9 +21,10 @@ from cadence.functions.delimited import (
     to_whole_int,
 )
 from cadence.functions.lists import parse_bag
-from cadence.schemas import ARTIST_COLUMNS, FEATURES, TRACK_COLUMNS
 from pyspark.sql import types as T
 
+from cadence.schemas import ARTIST_COLUMNS, TRACK_COLUMNS
+
 BOM = "﻿"
 
 # Columns of each export kind, in file order, with the type each field is read as.
@@ -103,5 +104,3 @@ def rewrite_delimiter(lines: DataFrame, src_sep: str, dst_sep: str) -> DataFrame
         .select("file", "line_no", join_fields(field_values("line", src_sep), dst_sep).alias("line"))
     )
 
-
-PAIR_FEATURES = FEATURES

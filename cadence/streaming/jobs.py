@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import utc_day
 from cadence.operators.snapshots import latest
-from cadence.operators.upsert import merge_newest
 from cadence.schemas import RAW_TRACKS
 from cadence.sources import versioned
 
