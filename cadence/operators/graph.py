@@ -62,62 +62,72 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-5, max_rounds: int = 500, check_every: int = 10
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 300, check_every: int = 5
 ) -> DataFrame:
     """(node, pagerank) on a weighted undirected graph without isolated nodes.
 
-    Power iteration of rank(v) = (1 - d) / N + d * sum(rank(u) * w(u, v) / W(u)).
-    Every ``check_every`` rounds the ranks are checkpointed and the run stops
-    once no score changed by more than ``tol`` of itself since the previous
-    check; the error left is then within about ``tol * d / (1 - d)``
-    relative. The scores sum to 1.
+    Solves rank = (1 - d) / N + d * P^T rank, with P the row-normalised
+    weights. On an undirected graph P is similar to a symmetric matrix, so
+    the spectrum of d * P^T is real and inside [-d, d]; Chebyshev
+    semi-iteration (Golub and Varga) then converges by about
+    d / (1 + sqrt(1 - d^2)) per round (0.56 for d = 0.85) instead of the
+    power method's d, a third of the passes over the edges.
+
+    Each round is one join of the edge list with the current iterate and one
+    aggregation per node; a self-edge per node carries the node's current and
+    previous values through the same aggregation, so a round reads the
+    previous round once. Every ``check_every`` rounds the iterate is
+    checkpointed and the run stops once no score moved by more than ``tol``
+    of itself since the last check. The scores sum to 1.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     totals = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
-    # The edge list and the ranks are hash-partitioned on the node id the
-    # same way, and checkpoints keep that partitioning, so each round joins
-    # them without moving either and shuffles only the contributions.
-    flow = _cut(
-        edges.join(totals, "src")
-        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
-        .repartition(parts, "src")
-    )
     n = totals.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    grand = totals.agg(F.sum("total_w")).first()[0]
-    base = (1.0 - damping) / n
-    # Start from the teleport share plus the random walk's own stationary
-    # distribution (weight / total weight on an undirected graph), which is
-    # already close to the answer.
-    ranks = _cut(
-        totals.select(
-            F.col("src").alias("node"),
-            (F.lit(base) + F.lit(damping) * F.col("total_w") / F.lit(grand)).alias("rank"),
-        ).repartition(parts, "node")
+    links = edges.join(totals, "src").select(
+        "src", "dst", (F.col("w") / F.col("total_w")).alias("p"), F.lit(False).alias("own")
     )
-    checked = ranks
+    own = totals.select(F.col("src"), F.col("src").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))
+    # Edge list and iterate are hash-partitioned on the node id alike, and
+    # checkpoints keep that partitioning, so the join moves neither side.
+    flow = _cut(links.unionByName(own).repartition(parts, "src"))
+    base = (1.0 - damping) / n
+    grand = totals.agg(F.sum("total_w")).first()[0]
+    start = F.lit(base) + F.lit(damping) * F.col("total_w") / F.lit(grand)
+    state = _cut(totals.select(F.col("src").alias("node"), start.alias("x"), start.alias("x_prev")).repartition(parts, "node"))
+    checked = state
+    rho2 = damping * damping
+    omega = 1.0
     for i in range(1, max_rounds + 1):
-        # Every node has a neighbour, so every node receives a contribution and
-        # the new rank needs nothing but the contributions: the rounds form a
-        # straight chain, each reading the previous one once.
-        ranks = (
-            flow.join(ranks.withColumnRenamed("node", "src"), "src")
+        omega = 1.0 if i == 1 else (1.0 / (1.0 - rho2 / 2.0) if i == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
+        step = (
+            flow.join(state.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("p"))).alias("rank"))
+            .agg(
+                F.sum(F.when(~F.col("own"), F.col("p") * F.col("x"))).alias("mv"),
+                F.max(F.when(F.col("own"), F.col("x"))).alias("cur"),
+                F.max(F.when(F.col("own"), F.col("x_prev"))).alias("prev"),
+            )
+        )
+        mv = F.coalesce(F.col("mv"), F.lit(0.0))
+        state = step.select(
+            "node",
+            (F.lit(omega) * (F.lit(base) + F.lit(damping) * mv - F.col("prev")) + F.col("prev")).alias("x"),
+            F.col("cur").alias("x_prev"),
         )
         if i % check_every and i < max_rounds:
             continue
-        ranks = _cut(ranks.repartition(parts, "node"))
-        last = checked.select("node", F.col("rank").alias("prev"))
-        delta = ranks.join(last, "node").agg(
-            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))
+        state = _cut(state.repartition(parts, "node"))
+        last = checked.select("node", F.col("x").alias("x_last"))
+        delta = state.join(last, "node").agg(
+            F.max(F.abs(F.col("x") - F.col("x_last")) / F.abs(F.col("x")))
         ).first()[0] or 0.0
-        checked = ranks
+        checked = state
         if delta < tol:
             break
-    return ranks
+    return state.select("node", F.col("x").alias("rank"))
 
 
 def hops_from(edges: DataFrame, seed: str, max_rounds: int = 1000) -> DataFrame:
