@@ -100,18 +100,10 @@ def export_bag_catalog(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def read_bag_export(spark: SparkSession, path: str) -> DataFrame:
-    """Typed track rows from '_'-delimited bag files such as ``export_bag_catalog`` writes.
+    """Typed track rows from '_'-delimited bag files such as ``export_bag_catalog`` writes."""
+    from cadence.sources.files import read_delimited
 
-    Spark's CSV reader handles the header of each file, quoting and gzip;
-    fields are read as text and typed with the same rules as the export-line
-    scans (bags to arrays, lenient numbers, empty text as null).
-    """
-    text_schema = ", ".join(f"`{n}` string" for n, _ in TRACK_COLUMNS)
-    opts = {k: v for k, v in BAG_EXPORT_OPTIONS.items() if k != "compression"}
-    raw = spark.read.schema(text_schema).options(**opts, multiLine="true").csv(path)
-    return raw.select(
-        *[exports.typed_value(F.col(n), kind).alias(n) for n, kind in exports.TRACK_EXPORT_TYPES]
-    )
+    return read_delimited(spark, path, exports.TRACK_EXPORT_TYPES, "_")
 
 
 def _scan(spark, base_dir, prefix, columns, quarantine_dir, name):

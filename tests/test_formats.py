@@ -77,3 +77,22 @@ def test_bag_export_round_trip(spark, small, tmp_path):
     cols = back.columns
     assert safe.select(*cols).exceptAll(back.select(*cols)).count() == 0
     assert back.count() == typed.count()
+
+
+def test_pair_files_convert_and_read_back(spark, small, tmp_path):
+    from cadence.plans import catalog
+    from cadence.sources import exports, files, tables
+
+    # Write the pair export lines back out as ';' files, convert them to '_'
+    # and read both: every field's text must survive.
+    lines = exports.lines_of(tables.export_lines(spark, small), "pairs_")
+    src = str(tmp_path / "semi")
+    lines.where(F.col("line") != "").orderBy("file", "line_no").select("line").coalesce(1).write.text(src)
+    dst = str(tmp_path / "under")
+    written = files.convert_delimited_files(spark, src, dst, ";", "_")
+    back = spark.read.options(**files.TEXT_OPTIONS, sep="_", header="true").csv(dst)
+    assert written.columns == back.columns and written.columns[0] == "id"
+    assert written.exceptAll(back).count() == 0 and back.count() == written.count()
+    scanned = catalog.scan_pair_exports(spark, small).drop("file", "line_no")
+    typed = back.select(*[F.col(c).try_cast("double").alias(c) if c not in ("id", "id2") else F.col(c) for c in back.columns])
+    assert scanned.exceptAll(typed).count() == 0
