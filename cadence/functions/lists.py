@@ -49,7 +49,7 @@ def parse_list_text(c) -> Column:
 
 
 def parse_list_text_legacy(c) -> Column:
-    """The original notebook's tokenisation of list text, for comparing old exports.
+    """Legacy comma tokenisation of list text, for comparing with exports made by it.
 
     Takes the text between the last ``]`` and the last ``[`` before it, splits
     it at every comma and strips quotes (') and spaces from both ends of each

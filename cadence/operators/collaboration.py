@@ -1,7 +1,7 @@
 """The collaboration network between artists.
 
-Songs are either titles (tracks with equal names are one song, as the
-original analysis matched them) or track ids. Pair counts are built so that
+Songs are either titles (tracks with equal names are one song: the
+title-level view, in which releases of a title merge) or track ids. Pair counts are built so that
 no group is ever collected into one task: title pairs self-join credits that
 were first counted per (title, artist), and track-id pairs are formed inside
 each track's own list.

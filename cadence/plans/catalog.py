@@ -34,8 +34,8 @@ BAG_EXPORT_OPTIONS = {
 def typed_tracks(raw: DataFrame, legacy: bool = False) -> DataFrame:
     """Raw track rows with list columns as arrays and a parsed ``release_day``.
 
-    ``legacy=True`` splits list text the way the original notebook did (see
-    ``parse_list_text_legacy``), to reproduce exports made by it.
+    ``legacy=True`` uses the legacy comma tokenisation (see
+    ``parse_list_text_legacy``), to reproduce exports made with it.
     """
     parse = parse_list_text_legacy if legacy else parse_list_text
     cols = []
