@@ -141,13 +141,12 @@ def scan_pair_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     if len(headers) != 1:
         raise ValueError(f"pair files disagree on their header: {len(headers)} variants")
     names = list(headers[0]["names"])
-    split = exports.split_data_lines(lines, ";").where(F.size("fields") == len(names))
-    raw = split.select("file", "line_no", *[F.col("fields")[i].alias(n) for i, n in enumerate(names)])
+    split = exports.split_data_lines(lines, ";")
+    # a short line leaves its missing fields null; extra fields are ignored
+    raw = split.select("file", "line_no", *[F.get("fields", i).alias(n) for i, n in enumerate(names)])
     numeric = raw.agg(
         *[
-            F.bool_and(
-                (F.col(n) == "") | to_double(F.col(n)).isNotNull()
-            ).alias(n)
+            F.coalesce(F.bool_and((F.col(n) == "") | to_double(F.col(n)).isNotNull()), F.lit(True)).alias(n)
             for n in names
         ]
     ).first()
@@ -358,13 +357,18 @@ def _typed_sql(expr: str, kind) -> str:
             f"list_filter(string_split(regexp_extract(nullif({expr}, ''), '^\\{{\\((.*)\\)\\}}$', 1, 's'), '),('), lambda x: x <> '') END)"
         )
     if isinstance(kind, T.IntegerType):
-        d = f"TRY_CAST(nullif({expr}, '') AS DOUBLE)"
+        d = _decimal_sql(expr)
         return f"(CASE WHEN {d} BETWEEN -2147483648 AND 2147483647 AND {d} = floor({d}) THEN {d}::INTEGER END)"
     if isinstance(kind, T.DoubleType):
-        return f"TRY_CAST(nullif({expr}, '') AS DOUBLE)"
+        return _decimal_sql(expr)
     return f"nullif({expr}, '')"
 
 
+def _decimal_sql(expr: str) -> str:
+    pattern = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    return f"(CASE WHEN regexp_full_match({expr}, '{pattern}') THEN TRY_CAST({expr} AS DOUBLE) END)"
+
+
 def _scan_sql(prefix: str, columns) -> str:
     sel = ", ".join(_typed_sql(f"fields[{i + 1}]", kind) + f' AS "{n}"' for i, (n, kind) in enumerate(columns))
     return f"""WITH s AS (SELECT file, line_no, {_fields_sql('_')} AS fields FROM export_lines
@@ -378,9 +382,9 @@ SCAN_ARTIST_EXPORTS_SQL = _scan_sql("artists_t_", exports.ARTIST_EXPORT_TYPES)
 SCAN_PAIR_EXPORTS_SQL = f"""WITH s AS (SELECT file, line_no, {_fields_sql(';')} AS fields FROM export_lines
   WHERE starts_with(file, 'pairs_') AND line_no > 1 AND line <> '')
 SELECT file, line_no, {", ".join(
-    (f"nullif(fields[{i + 1}], '') AS {n}" if n in ("id", "id2") else f"TRY_CAST(nullif(fields[{i + 1}], '') AS DOUBLE) AS {n}")
+    (f"nullif(fields[{i + 1}], '') AS {n}" if n in ("id", "id2") else f"{_decimal_sql(f'fields[{i + 1}]')} AS {n}")
     for i, n in enumerate(["id", *FEATURES, "id2", *[f + "2" for f in FEATURES]])
-)} FROM s WHERE len(fields) = 16"""
+)} FROM s"""
 
 CONVERT_PAIR_DELIMITER_SQL = f"""WITH s AS (
   SELECT file, line_no, CASE WHEN line_no = 1 THEN regexp_replace(line, '^{exports.BOM}', '') ELSE line END AS line

@@ -96,3 +96,24 @@ def test_pair_files_convert_and_read_back(spark, small, tmp_path):
     scanned = catalog.scan_pair_exports(spark, small).drop("file", "line_no")
     typed = back.select(*[F.col(c).try_cast("double").alias(c) if c not in ("id", "id2") else F.col(c) for c in back.columns])
     assert scanned.exceptAll(typed).count() == 0
+
+
+def test_decimal_text_only(spark):
+    from cadence.functions.delimited import to_double
+
+    df = spark.createDataFrame([(x,) for x in ["0.5060000000000001", "3.31e-05", "-2", ".5", "1.", "NaN",
+                                               "Infinity", "1d", " 4", "", None, "1e"]], "x string")
+    got = [r[0] for r in df.select(to_double("x")).collect()]
+    assert got == [0.5060000000000001, 3.31e-05, -2.0, 0.5, 1.0, None, None, None, None, None, None, None]
+
+
+def test_release_days(spark):
+    from cadence.functions.dates import release_date_format, release_day
+
+    texts = ["1998", "1998-02", "1998-02-28", "1998-02-30", "1998-13", "0000", "0000-01-01", "98", None, "2020-5-1"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(release_day("t").cast("string"), release_date_format("t")).collect()
+    assert [tuple(r) for r in rows] == [
+        ("1998-01-01", "year"), ("1998-02-01", "year_month"), ("1998-02-28", "date"), (None, "other"),
+        (None, "other"), (None, "other"), (None, "other"), (None, "other"), (None, "null"), (None, "other"),
+    ]
