@@ -102,6 +102,24 @@ def weighted_degree(pairs: DataFrame) -> DataFrame:
     )
 
 
+def weighted_degree_from_credits(credits: DataFrame) -> DataFrame:
+    """(artist, num_artists_collabs) straight from title credits, without forming pairs.
+
+    An artist with m of a title's n credits is on m * (n - m) of that title's
+    pair rows (each of its credits pairs with every credit of another
+    artist), so its weighted degree is the sum of m * (n - m) over titles.
+    That is one pass over the credits, where the pair rows grow with the
+    square of a title's size. Artists on no pair (sum 0) are left out.
+    """
+    mult = credit_multiplicity(credits)
+    sized = mult.join(title_credit_totals(mult), "name")
+    return (
+        sized.groupBy("artist")
+        .agg(F.sum(F.col("m") * (F.col("n") - F.col("m"))).cast("bigint").alias("num_artists_collabs"))
+        .where(F.col("num_artists_collabs") > 0)
+    )
+
+
 def partner_counts(pairs: DataFrame) -> DataFrame:
     """(artist, num_artists_collabs): distinct partners on either side.
 

@@ -104,3 +104,12 @@ def test_salted_titles_count_the_same(spark, small):
     plain = {(r[0], r[1]): r[2] for r in op.title_pair_counts(credits).collect()}
     salted = {(r[0], r[1]): r[2] for r in op.title_pair_counts(credits, chunk=2).collect()}
     assert plain == salted and len(plain) > 0
+
+
+def test_degree_from_credits_equals_degree_from_pairs(spark, medium):
+    from cadence.operators import collaboration as op
+
+    credits = c._title_credits(spark, medium)
+    via_pairs = {r[0]: r[1] for r in op.weighted_degree(op.title_pair_counts(credits)).collect()}
+    direct = {r[0]: r[1] for r in op.weighted_degree_from_credits(credits).collect()}
+    assert via_pairs == direct and len(direct) > 0
