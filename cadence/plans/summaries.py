@@ -202,3 +202,39 @@ TRACK_POPULARITY_CHANGES_SQL = """SELECT id AS track_id, count(DISTINCT exported
   arg_min_null(popularity, exported_at) AS first_popularity, arg_max_null(popularity, exported_at) AS last_popularity,
   arg_max_null(popularity, exported_at) - arg_min_null(popularity, exported_at) AS popularity_change
 FROM raw_tracks GROUP BY id HAVING count(DISTINCT exported_at) >= 2"""
+
+
+def collab_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per release year: current tracks, how many credit two or more distinct artist ids, and their share.
+
+    Also the mean number of credits per track (null or malformed lists count
+    as none).
+    Years follow ``release_year_trends``: the first four characters when they
+    are digits and at least 1.
+    """
+    parsed = current_tracks(spark, base_dir).select(
+        release_year("release_date").alias("year"),
+        F.size(F.array_distinct(list_elements("id_artists"))).alias("n_distinct"),
+        F.size(list_elements("id_artists")).alias("n_credits"),
+    )
+    return (
+        parsed.where(F.col("year").isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("n_tracks"),
+            F.count_if(F.col("n_distinct") >= 2).alias("n_collab_tracks"),
+            F.avg((F.col("n_distinct") >= 2).cast("double")).alias("collab_share"),
+            F.avg("n_credits").alias("avg_credits"),
+        )
+    )
+
+
+COLLAB_SHARE_BY_YEAR_SQL = f"""WITH {q.CURRENT_TRACKS},
+t AS (SELECT CASE WHEN regexp_full_match(left(release_date, 4), '[0-9]{{4}}') AND left(release_date, 4) <> '0000'
+                  THEN left(release_date, 4)::INTEGER END AS year,
+             len(list_distinct({q.elements('id_artists')})) AS n_distinct,
+             len({q.elements('id_artists')}) AS n_credits
+      FROM current_tracks)
+SELECT year, count(*)::BIGINT AS n_tracks, count(*) FILTER (WHERE n_distinct >= 2)::BIGINT AS n_collab_tracks,
+       avg((n_distinct >= 2)::INTEGER::DOUBLE) AS collab_share, avg(n_credits) AS avg_credits
+FROM t WHERE year IS NOT NULL GROUP BY year"""
