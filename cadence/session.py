@@ -21,6 +21,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster, on top of RECOMMENDED_CONF: start shuffles
+# with many partitions and let adaptive execution coalesce them toward
+# ~256 MB, split skewed join partitions early, read ~256 MB per scan task,
+# and keep streaming state in RocksDB on the executors' local disks with
+# checkpoints in the shared folder (spark.checkpoint.dir, set by the cluster).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cadence") -> SparkSession:
     """A local session for tests and command-line runs, with no web UI."""
     builder = (
