@@ -57,10 +57,16 @@ def stream_artist_upsert(spark: SparkSession, base_dir: str, work_dir: str | Non
     return jobs.read_upserted(spark, f"{root}/artist_log", RAW_ARTISTS)
 
 
-def stream_daily_export_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+def stream_daily_export_counts(
+    spark: SparkSession,
+    base_dir: str,
+    work_dir: str | None = None,
+    max_files: int | None = None,
+    max_lateness: str | None = None,
+) -> DataFrame:
     root, ck = _dirs(spark, "stream_daily_export_counts", work_dir)
     stream = jobs.snapshot_stream(spark, table_stream_source(base_dir, "raw_tracks"), RAW_TRACKS, max_files)
-    jobs.await_all(jobs.daily_counts(stream, f"{root}/counts", ck))
+    jobs.await_all(jobs.daily_counts(stream, f"{root}/counts", ck, max_lateness=max_lateness))
     return jobs.read_daily_counts(spark, f"{root}/counts")
 
 

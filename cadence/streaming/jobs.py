@@ -120,14 +120,19 @@ def _replace_keys(table_dir: str, key: str, schema: str):
     return merge
 
 
-def daily_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
+def daily_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True, max_lateness: str | None = None):
     """Per export day (UTC): distinct snapshots and distinct track ids, kept current.
 
     Two stateful aggregations in update mode: distinct snapshots per day
-    (deduplicated under the watermark) and distinct (day, id) pairs (kept in
-    the state store, since a late snapshot may name any earlier day). Each
-    emits the new totals of the days a batch touched, which replace those
+    (deduplicated under the arrival watermark) and distinct (day, id) pairs.
+    Each emits the new totals of the days a batch touched, which replace those
     days in a small versioned table.
+
+    By default every row counts however late it arrives, so the (day, id)
+    pairs stay in the state store (RocksDB on a cluster). With
+    ``max_lateness`` (e.g. ``"14 days"``) a watermark on the export day lets
+    the store forget days older than that, and rows later than it no longer
+    change their day.
     """
     day = utc_day("exported_at").alias("day")
     snaps = (
@@ -135,9 +140,16 @@ def daily_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool =
         .groupBy(day)
         .agg(F.count(F.lit(1)).alias("n_snapshots"))
     )
+    day_micros = F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)) * F.lit(86_400_000_000)
+    per_day = stream.select(
+        F.timestamp_micros(day_micros.cast("long")).alias("day_start"),
+        utc_day("exported_at").alias("day"),
+        "id",
+    )
+    if max_lateness:
+        per_day = per_day.withWatermark("day_start", max_lateness)
     ids = (
-        stream.select(utc_day("exported_at").alias("day"), "id")
-        .dropDuplicates(["day", "id"])
+        per_day.dropDuplicates(["day_start", "id"])
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("n_tracks"))
     )

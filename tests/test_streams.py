@@ -69,3 +69,13 @@ def test_rerun_without_new_files_changes_nothing(spark, tmp_path):
     first = _sorted(streams.stream_track_upsert(spark, src, work, max_files=1))
     again = _sorted(streams.stream_track_upsert(spark, src, work, max_files=1))
     assert first == again
+
+
+def test_daily_counts_with_bounded_lateness(spark, tmp_path):
+    src = str(tmp_path / "src")
+    _land(spark, src, ARRIVALS)
+    exact = _sorted(streams.stream_daily_export_counts(spark, src, str(tmp_path / "a"), max_files=1))
+    bounded = _sorted(
+        streams.stream_daily_export_counts(spark, src, str(tmp_path / "b"), max_files=1, max_lateness="30 days")
+    )
+    assert exact == bounded
