@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.distance import all_present
 from cadence.functions.lists import list_elements
+from cadence.operators.knn import knn_join
 from cadence.operators.similarity import score_pairs, side_by_side
 from cadence.plans import sqltext as q
 from cadence.plans.common import current_artists, current_tracks
@@ -113,10 +115,7 @@ def similar_tracks(
 ) -> DataFrame:
     """Candidates ranked by distance to the seed, closest first, nulls last."""
     seed_id = seed_id or _first_track_id(spark, base_dir)
-    scored = score_pairs(
-        candidates(spark, base_dir, seed_id, side, explicit).withColumnRenamed("song_name", "_s"),
-        FEATURES,
-    ).withColumnRenamed("_s", "song_name")
+    scored = score_pairs(candidates(spark, base_dir, seed_id, side, explicit), FEATURES)
     out = scored.select("song_name", "artist_name", "id", "distance").orderBy(
         F.asc_nulls_last("distance"), "song_name", "artist_name"
     )
@@ -234,9 +233,6 @@ GENRE_ARTIST_PROFILES_SQL = genre_artist_profiles_sql()
 
 def nearest_tracks_for_seeds(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """For each seed named in the pair table, its ``k`` nearest current tracks (exact)."""
-    from cadence.functions.distance import all_present
-    from cadence.operators.knn import knn_join
-
     tracks = current_tracks(spark, base_dir).where(all_present(FEATURES)).select("id", *FEATURES)
     seed_ids = tables.track_pairs(spark, base_dir).select(F.col("id2").alias("id")).where(
         F.col("id").isNotNull()
