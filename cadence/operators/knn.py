@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 
 def _bin(x, bounds) -> F.Column:
+    """Grid bin of ``x``: how many inner bin boundaries are at or below it."""
     arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
     return F.size(F.filter(arr, lambda b: b <= x))
 
@@ -92,11 +93,6 @@ def knn_join(seeds: DataFrame, cands: DataFrame, features, k: int = 10, cell_siz
     withr = s.join(bound, "seed_id", "left")
     r = F.col("r")
     lo = [F.when(r.isNull(), F.lit(0)).otherwise(_bin(F.col("s_" + f) - r, bounds[f])) for f in dims]
-    hi = [
-        F.when(r.isNull(), F.lit(sizes[f] - 1)).otherwise(
-            F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds[f]]) if bounds[f] else F.array().cast("array<double>"), lambda b: b <= F.col("s_" + f) + r))
-        )
-        for f in dims
-    ]
+    hi = [F.when(r.isNull(), F.lit(sizes[f] - 1)).otherwise(_bin(F.col("s_" + f) + r, bounds[f])) for f in dims]
     second = withr.select("seed_id", "r", *[F.col("s_" + f) for f in features], F.explode(cells_between(lo, hi)).alias("c"))
     return nearest(second).select("seed_id", F.col("rank").cast("int"), "track_id", "distance")
