@@ -95,8 +95,10 @@ def export_bag_catalog(spark: SparkSession, base_dir: str, out_dir: str | None =
     ).csv(out)
     schema = ", ".join(f"`{n}` {'string' if n in ('artists', 'id_artists') else t.simpleString()}"
                        for n, t in TRACK_COLUMNS)
+    # read back so that only unquoted empty fields are null (see TSV_READ_OPTIONS)
     read_opts = {k: v for k, v in BAG_EXPORT_OPTIONS.items() if k != "compression"}
-    return spark.read.schema(schema).options(**read_opts, multiLine="true").csv(out)
+    read_opts.update(multiLine="true", nullValue="\u0000", emptyValue="")
+    return spark.read.schema(schema).options(**read_opts).csv(out)
 
 
 def read_bag_export(spark: SparkSession, path: str) -> DataFrame:

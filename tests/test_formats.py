@@ -117,3 +117,24 @@ def test_release_days(spark):
         ("1998-01-01", "year"), ("1998-02-01", "year_month"), ("1998-02-28", "date"), (None, "other"),
         (None, "other"), (None, "other"), (None, "other"), (None, "other"), (None, "null"), (None, "other"),
     ]
+
+
+def test_tsv_sink_round_trip(spark, tmp_path):
+    from cadence.sources.sinks import write_tsv
+
+    # Made-up names with the characters a tab-separated file has to protect.
+    rows = [("", 1), (" lead", 2), ("trail ", 3), ('say "hi"', 4), ("tab\there", 5), ("line\nbreak", 6), (None, 7)]
+    df = spark.createDataFrame(rows, "name string, n bigint")
+    back = write_tsv(df, str(tmp_path / "t"), "name string, n bigint")
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
+
+
+def test_bag_export_keeps_empty_text(spark, tmp_path):
+    from cadence.plans import catalog
+    from tests.conftest import track, write_tables
+
+    # Made-up tracks: an empty title, a title with the delimiter, a null title.
+    rows = [track("t1", "", "['']", "['x']"), track("t2", "a_b", "['A']", "['a']"), track("t3", None, None, None)]
+    base = write_tables(spark, tmp_path / "in", raw_tracks=rows)
+    got = {r["id"]: (r["name"], r["artists"]) for r in catalog.export_bag_catalog(spark, base, str(tmp_path / "out")).collect()}
+    assert got == {"t1": ("", "{()}"), "t2": ("a_b", "{(A)}"), "t3": (None, "()")}
