@@ -29,7 +29,10 @@ from cadence.operators.snapshots import latest
 from cadence.schemas import RAW_TRACKS
 from cadence.sources import versioned
 
-ARRIVAL_SLACK = "1 hour"
+# How far behind the newest arrival a delivery may come and still be
+# deduplicated; the stream arrives in ingested_at order, so this only has to
+# cover rows of one moment split across micro-batches.
+ARRIVAL_SLACK = "1 day"
 PAIR_SCHEMA = "artist string, artist2 string, num_collabs bigint"
 
 
