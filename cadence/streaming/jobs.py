@@ -108,6 +108,21 @@ def read_upserted(spark: SparkSession, log_dir: str, schema) -> DataFrame:
     return latest(versioned.read_log(spark, log_dir, schema))
 
 
+def compact_upserts(spark: SparkSession, log_dir: str, schema) -> str | None:
+    """Fold the change log into one compaction part, so reads stop growing with it.
+
+    Safe to run beside the stream: the compaction covers the batches
+    committed when it starts, and later batch parts are read on top of it.
+    Returns the new part's folder, or None when there is nothing to fold.
+    """
+    upto = versioned.last_batch(spark, log_dir)
+    if upto is None:
+        return None
+    covered = versioned.committed_parts(spark, log_dir)
+    folded = latest(spark.read.schema(schema).parquet(*covered))
+    return versioned.append_part(folded, log_dir, f"c{upto:012d}")
+
+
 def _replace_keys(table_dir: str, key: str, schema: str):
     """A batch function that replaces the rows of the keys it receives."""
 

@@ -79,3 +79,25 @@ def test_daily_counts_with_bounded_lateness(spark, tmp_path):
         streams.stream_daily_export_counts(spark, src, str(tmp_path / "b"), max_files=1, max_lateness="30 days")
     )
     assert exact == bounded
+
+
+def test_compaction_keeps_the_catalog_and_shortens_reads(spark, tmp_path):
+    from cadence.schemas import RAW_TRACKS as schema
+    from cadence.sources import versioned
+    from cadence.streaming import jobs
+
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    _land(spark, src, ARRIVALS[:3])
+    streams.stream_track_upsert(spark, src, work, max_files=1)
+    log = f"{work}/catalog_log"
+    before = len(versioned.committed_parts(spark, log))
+    assert before >= 3
+    jobs.compact_upserts(spark, log, schema)
+    assert len(versioned.committed_parts(spark, log)) == 1
+    _land(spark, src, ARRIVALS[3:])
+    after = streams.stream_track_upsert(spark, src, work, max_files=1)
+    truth = spark.read.schema(schema).parquet(f"{src}/raw_tracks.parquet")
+    from cadence.operators.snapshots import latest
+
+    assert _sorted(after) == _sorted(latest(truth))
+    assert len(versioned.committed_parts(spark, log)) == 2
