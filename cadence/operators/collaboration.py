@@ -1,10 +1,11 @@
 """The collaboration network between artists.
 
 Songs are either titles (tracks with equal names are one song: the
-title-level view, in which releases of a title merge) or track ids. Pair counts are built so that
-no group is ever collected into one task: title pairs self-join credits that
-were first counted per (title, artist), and track-id pairs are formed inside
-each track's own list.
+title-level view, in which releases of a title merge) or track ids. No group
+is ever collected into one task: title pairs self-join credits that were
+first counted per (title, artist), with very common titles salted into a
+grid of cells; weighted degrees come from per-title counts without forming
+pairs; track-id pairs are formed inside each track's own list.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ def title_credit_totals(mult: DataFrame) -> DataFrame:
 
 
 # A title with more distinct artists than this is split into a grid of
-# cells for the self-join, so that no task pairs more than about CHUNK x CHUNK
-# credits of one title.
+# cells for the self-join, so that no task pairs more than about
+# TITLE_CHUNK x TITLE_CHUNK credits of one title.
 TITLE_CHUNK = 2000
 
 
