@@ -194,12 +194,16 @@ def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return snaps.join(ids, "day").select("day", "n_snapshots", "n_tracks")
 
 
-CHANGE_SCHEMA = "id string, sign int, ids array<string>"
-LIST_STATE_SCHEMA = "exported_at timestamp, ids array<string>"
+CHANGE_SCHEMA = "id string, sign int, ids string"
+LIST_STATE_SCHEMA = "exported_at timestamp, ids string"
 
 
 def _newest_list_changes(key, frames, state):
-    """Per track: when a newer snapshot arrives, retract the old list and add the new one."""
+    """Per track: when a newer snapshot arrives, retract the old list and add the new one.
+
+    Lists travel as their raw text; they are parsed and paired natively
+    after this step.
+    """
     import pandas as pd
 
     frames = list(frames)
@@ -212,12 +216,11 @@ def _newest_list_changes(key, frames, state):
         if not new_at > pd.Timestamp(old_at):
             return
     ids = rows["ids"].iloc[i]
-    ids = [] if ids is None else list(ids)
     out = {"id": [key[0]], "sign": [1], "ids": [ids]}
     if state.exists:
         out["id"].append(key[0])
         out["sign"].append(-1)
-        out["ids"].append([] if old_ids is None else list(old_ids))
+        out["ids"].append(old_ids)
     state.update((new_at.to_pydatetime(), ids))
     yield pd.DataFrame(out)
 
@@ -238,11 +241,11 @@ def pair_count_stream(stream: DataFrame, out_dir: str, checkpoint: str, once: bo
     from cadence.functions.lists import list_elements
     from cadence.operators.credits import ordered_pairs_in_list
 
-    lists = stream.select("id", "exported_at", list_elements("id_artists").alias("ids"))
+    lists = stream.select("id", "exported_at", F.col("id_artists").alias("ids"))
     changes = lists.groupBy("id").applyInPandasWithState(
         _newest_list_changes, CHANGE_SCHEMA, LIST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    deltas = changes.select("sign", F.explode(ordered_pairs_in_list(F.col("ids"))).alias("p")).select(
+    deltas = changes.select("sign", F.explode(ordered_pairs_in_list(list_elements("ids"))).alias("p")).select(
         F.col("p.artist").alias("artist"), F.col("p.artist2").alias("artist2"), "sign"
     )
     w = _run(deltas.writeStream.format("parquet").outputMode("append"), checkpoint, once)
