@@ -160,16 +160,17 @@ def scan_pair_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def convert_pair_delimiter(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pair files rewritten with '_' as delimiter, one text output per input file.
+    """Pair files rewritten with '_' as delimiter, one output folder per input file.
 
-    Each file's lines go to one task in line order, so every output file starts
-    with its header; the output folder is partitioned by file name.
+    Lines are range-partitioned on (file, line number) and sorted within each
+    task, so a very large input file is written by many tasks at once; its
+    part files, taken in name order, hold its lines in order, header first.
     """
     out = out_dir or run_dir(spark, "pairs_underscore")
     lines = exports.lines_of(tables.export_lines(spark, base_dir), "pairs_")
     converted = exports.rewrite_delimiter(lines, ";", "_")
     (
-        converted.repartition("file")
+        converted.repartitionByRange("file", "line_no")
         .sortWithinPartitions("file", "line_no")
         .select("file", "line")
         .write.mode("errorifexists")

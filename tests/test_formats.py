@@ -138,3 +138,25 @@ def test_bag_export_keeps_empty_text(spark, tmp_path):
     base = write_tables(spark, tmp_path / "in", raw_tracks=rows)
     got = {r["id"]: (r["name"], r["artists"]) for r in catalog.export_bag_catalog(spark, base, str(tmp_path / "out")).collect()}
     assert got == {"t1": ("", "{()}"), "t2": ("a_b", "{(A)}"), "t3": (None, "()")}
+
+
+def test_converted_files_keep_line_order(spark, small, tmp_path):
+    import glob
+    import os
+
+    from cadence.plans import catalog
+
+    out = str(tmp_path / "conv")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        rows = catalog.convert_pair_delimiter(spark, small, out).orderBy("file", "line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file"], []).append(r["line"])
+    for name, lines in by_file.items():
+        parts = sorted(glob.glob(os.path.join(out, f"file={name}", "part-*")))
+        written = [line for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
+        assert written == lines
+        assert written[0].startswith("id_")
