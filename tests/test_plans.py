@@ -67,3 +67,17 @@ def test_newest_snapshot_limits_before_the_shuffle(spark, small):
 
     plan = _plan(current_tracks(spark, small))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["artist_top_partners", "top_tracks_per_artist"])
+def test_top_k_per_artist_limits_before_the_shuffle(spark, small, name):
+    module = collaboration if name == "artist_top_partners" else summaries
+    plan = _plan(getattr(module, name)(spark, small))
+    # two windows (newest snapshot, then top-k), each with a partial limit in
+    # every task before its exchange and a final one after it
+    assert plan.count("WindowGroupLimit") == 4
+
+
+def test_degree_forms_no_pairs(spark, small):
+    plan = _plan(collaboration.collab_degree(spark, small))
+    assert "artist2" not in plan
