@@ -231,9 +231,9 @@ def pair_count_stream(stream: DataFrame, out_dir: str, checkpoint: str, once: bo
     ``applyInPandasWithState`` keeps, per track id, the newest export time and
     credit list seen so far. A newer snapshot emits its list with sign +1 and
     the replaced list with -1; older or repeated snapshots emit nothing. The
-    lists are parsed and paired by native expressions on either side of that
-    step, and the signed pair rows go to a Parquet file sink (exactly-once
-    appends). Pair counts are the sums of the log per pair (``read_pair_counts``),
+    lists travel as text and are parsed and paired by native expressions
+    after that step, and the signed pair rows go to a Parquet file sink
+    (exactly-once appends). Pair counts are the sums of the log per pair (``read_pair_counts``),
     so a batch costs what it touches.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
