@@ -15,11 +15,22 @@ from pyspark.sql import functions as F
 
 from cadence.functions.lists import list_elements
 from cadence.operators.credits import ordered_pairs_in_list
+from cadence.session import shared_dir
 
 
-def credit_multiplicity(credits: DataFrame) -> DataFrame:
-    """(name, artist, m): how many credits an artist holds on a title."""
-    return credits.groupBy("name", "artist").agg(F.count(F.lit(1)).alias("m"))
+def credit_multiplicity(credits: DataFrame, materialize: bool = False) -> DataFrame:
+    """(name, artist, m): how many credits an artist holds on a title.
+
+    With ``materialize`` the counts are written once to the shared checkpoint
+    folder: jobs that read them in several branches (sizes, both sides of a
+    self-join) then scan the raw table and shuffle its snapshots once, not
+    once per branch.
+    """
+    mult = credits.groupBy("name", "artist").agg(F.count(F.lit(1)).alias("m"))
+    if materialize:
+        shared_dir(mult.sparkSession)
+        mult = mult.checkpoint(eager=True)
+    return mult
 
 
 def title_credit_totals(mult: DataFrame) -> DataFrame:
@@ -47,7 +58,7 @@ def title_pair_counts(credits: DataFrame, chunk: int = TITLE_CHUNK) -> DataFrame
     of credits meets in exactly one cell (b_left, b_right) and a cell holds at
     most about chunk x chunk pairs. Other titles join as they are.
     """
-    mult = credit_multiplicity(credits)
+    mult = credit_multiplicity(credits, materialize=True)
     sizes = mult.groupBy("name").agg(F.count(F.lit(1)).alias("d"))
     # Hot titles are few; adaptive execution sees their size at run time and
     # broadcasts them when small, or joins by shuffle when not.
