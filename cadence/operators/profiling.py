@@ -62,24 +62,22 @@ def threshold_classes(df: DataFrame, col: str, cutoff: float) -> DataFrame:
 def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     """Equal-width bins over the observed range, empty bins included.
 
-    The range comes from scalar subqueries over the same values (merged into
-    one aggregate by the optimizer); each value's bin is a native expression,
-    so the only shuffle is the per-bin count. The maximum falls in the last
+    The range is one aggregate whose two numbers come back to the driver and
+    enter the plan as literals; each value's bin is then a native expression
+    and the only shuffle is the per-bin count. The maximum falls in the last
     bin, and a constant column puts every value in bin 0.
     """
     spark = df.sparkSession
     values = df.select(F.col(col).cast("double").alias("x")).where(
         F.col("x").isNotNull() & ~F.isnan("x")
     )
-    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    width = hi - lo
-    b = F.when(width == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - lo) * F.lit(bins) / width), F.lit(bins - 1))
-    )
+    lo0, hi0 = values.agg(F.min("x"), F.max("x")).first()
+    if lo0 is None:
+        return spark.createDataFrame([], "bin int, lo double, hi double, n bigint")
+    lo, width = F.lit(float(lo0)), F.lit(float(hi0) - float(lo0))
+    b = F.lit(0) if hi0 == lo0 else F.least(F.floor((F.col("x") - lo) * F.lit(bins) / width), F.lit(bins - 1))
     counts = values.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).where(lo.isNotNull())
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
         "bin",
         (lo + F.col("bin") * width / F.lit(bins)).alias("lo"),
