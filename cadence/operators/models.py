@@ -95,7 +95,7 @@ def kmeans_fixed_point(
 
 def least_squares_fit(rows: DataFrame, label: str, cols) -> DataFrame:
     """(id, fitted): ordinary least squares with an intercept, no regularisation."""
-    vec = assemble(rows.select("id", F.col(label).cast("double").alias("label"), *cols), cols)
+    vec = materialize(assemble(rows.select("id", F.col(label).cast("double").alias("label"), *cols), cols))
     if vec.limit(1).count() == 0:
         return rows.sparkSession.createDataFrame([], "id string, fitted double")
     # "auto" solves the normal equations and falls back to L-BFGS when they are singular

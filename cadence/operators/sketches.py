@@ -25,19 +25,32 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
     return counts[counts > 0]
 
 
-def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
-    """(value, est_count) with est_count in [true - N/(k+1), true] for every kept value.
+def misra_gries(df: DataFrame, col: str, k: int) -> tuple[DataFrame, int]:
+    """((value, est_count), N): counters with est_count in [true - N/(k+1), true].
 
-    Values missing from the result have a true count of at most N/(k+1).
+    N is the number of non-null values read, counted in the same pass. Values
+    missing from the result have a true count of at most N/(k+1). The
+    per-task summaries (at most k rows each) are materialised once, so the
+    total and the counters come from one pass over the input.
     """
+    from cadence.session import shared_dir
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        seen = 0
         for b in batches:
             counts = b[col].value_counts()
+            seen += int(counts.sum())
             counters = counters.add(counts, fill_value=0).astype("int64")
             counters = _prune(counters, k)
-        yield pd.DataFrame({"value": counters.index.astype(object), "c": counters.to_numpy(dtype="int64")})
+        values = list(counters.index.astype(object)) + [None]
+        yield pd.DataFrame({"value": values, "c": list(counters.to_numpy(dtype="int64")) + [seen]})
 
     partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(summarize, "value string, c bigint")
-    return partial.groupBy("value").agg(F.sum("c").cast("bigint").alias("est_count"))
+    shared_dir(df.sparkSession)
+    partial = partial.checkpoint(eager=True)
+    n = partial.where(F.col("value").isNull()).agg(F.sum("c")).first()[0] or 0
+    counters = partial.where(F.col("value").isNotNull()).groupBy("value").agg(
+        F.sum("c").cast("bigint").alias("est_count")
+    )
+    return counters, int(n)

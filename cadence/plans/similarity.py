@@ -232,8 +232,14 @@ GENRE_ARTIST_PROFILES_SQL = genre_artist_profiles_sql()
 
 
 def nearest_tracks_for_seeds(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """For each seed named in the pair table, its ``k`` nearest current tracks (exact)."""
-    tracks = current_tracks(spark, base_dir).where(all_present(FEATURES)).select("id", *FEATURES)
+    """For each seed named in the pair table, its ``k`` nearest current tracks (exact).
+
+    The candidate tracks are read by several passes (count, grid quantiles,
+    two joins), so they are materialised once in the shared folder.
+    """
+    from cadence.operators.models import materialize
+
+    tracks = materialize(current_tracks(spark, base_dir).where(all_present(FEATURES)).select("id", *FEATURES))
     seed_ids = tables.track_pairs(spark, base_dir).select(F.col("id2").alias("id")).where(
         F.col("id").isNotNull()
     ).distinct()

@@ -59,7 +59,8 @@ def test_misra_gries_small_k(spark):
     vals = ["hot"] * 3000 + ["warm"] * 1000 + [f"v{i}" for i in range(5000)]
     df = spark.createDataFrame([(v,) for v in vals], "name string").repartition(4)
     k = 99
-    got = {r[0]: r[1] for r in misra_gries(df, "name", k).collect()}
-    n = len(vals)
+    counters, n = misra_gries(df, "name", k)
+    got = {r[0]: r[1] for r in counters.collect()}
+    assert n == len(vals)
     assert got["hot"] >= 3000 - n / (k + 1) and got["hot"] <= 3000
     assert got["warm"] >= 1000 - n / (k + 1)
