@@ -61,7 +61,8 @@ def genre_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     track with all features get the most likely genre and its probability.
     """
     artists = current_artists(spark, base_dir).select("id", "genres")
-    profiles = artist_profiles(spark, base_dir)
+    # both the training rows and the artists to score start from the profiles
+    profiles = m.materialize(artist_profiles(spark, base_dir))
     train = (
         artists.select("id", F.explode(F.array_distinct(list_elements("genres"))).alias("label"))
         .join(profiles, "id")
