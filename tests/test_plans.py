@@ -50,7 +50,7 @@ def test_plan_is_native(spark, small, module, name):
 
 
 def test_scan_reads_only_needed_columns(spark, small):
-    plan = _plan(collaboration.collab_pairs(spark, small))
+    plan = _plan(collaboration.solo_songs(spark, small))
     assert "ReadSchema: struct<id:string,name:string,artists:string,exported_at:timestamp>" in plan
 
 
