@@ -37,28 +37,25 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
-    Min-label propagation: each round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes, after at most
-    as many rounds as the longest shortest path.
+    Min-label propagation with an active set, as in Pregel: each round only
+    the nodes whose label dropped in the previous round offer it to their
+    neighbours, and a node keeps the smallest of its label and the offers.
+    It stops when no label changes, after at most as many rounds as the
+    longest shortest path; late rounds touch only the shrinking frontier.
     """
-    labels = _cut(nodes_of(edges).select("node", F.col("node").alias("label")))
+    labels = _cut(nodes_of(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed")))
     for _ in range(max_rounds):
-        offered = (
-            edges.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
+        active = labels.where(F.col("changed")).select(F.col("node").alias("src"), "label")
+        offered = edges.join(active, "src").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
         nxt = labels.join(offered, "node", "left").select(
             "node",
             F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
         )
-        nxt = _cut(nxt)
-        changed = nxt.where(F.col("changed")).limit(1).count()
-        labels = nxt.select("node", "label")
-        if changed == 0:
+        labels = _cut(nxt)
+        if labels.where(F.col("changed")).limit(1).count() == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    return labels.select("node", F.col("label").alias("component"))
 
 
 def pagerank(
