@@ -33,15 +33,17 @@ MODULES = (
 
 
 def jobs() -> dict:
-    """Every public job: functions of the plans modules taking (spark, base_dir, ...)."""
+    """Every public job: functions of the plans modules taking (spark, base_dir)
+    and otherwise only parameters with defaults."""
     found = {}
     for m in MODULES:
         mod = importlib.import_module(f"cadence.plans.{m}")
         for name, fn in vars(mod).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != mod.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "base_dir"] and runnable:
                 found[name] = fn
     return found
 
