@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from cadence.session import shared_dir
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, lineage cut."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -43,7 +44,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     It stops when no label changes, after at most as many rounds as the
     longest shortest path; late rounds touch only the shrinking frontier.
     """
-    labels = _cut(nodes_of(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed")))
+    labels = checkpointed(nodes_of(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed")))
     for _ in range(max_rounds):
         active = labels.where(F.col("changed")).select(F.col("node").alias("src"), "label")
         offered = edges.join(active, "src").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer"))
@@ -52,7 +53,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
         )
-        labels = _cut(nxt)
+        labels = checkpointed(nxt)
         if labels.where(F.col("changed")).limit(1).count() == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
@@ -89,11 +90,11 @@ def pagerank(
     own = totals.select(F.col("src"), F.col("src").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))
     # Edge list and iterate are hash-partitioned on the node id alike, and
     # checkpoints keep that partitioning, so the join moves neither side.
-    flow = _cut(links.unionByName(own).repartition(parts, "src"))
+    flow = checkpointed(links.unionByName(own).repartition(parts, "src"))
     base = (1.0 - damping) / n
     grand = totals.agg(F.sum("total_w")).first()[0]
     start = F.lit(base) + F.lit(damping) * F.col("total_w") / F.lit(grand)
-    state = _cut(totals.select(F.col("src").alias("node"), start.alias("x"), start.alias("x_prev")).repartition(parts, "node"))
+    state = checkpointed(totals.select(F.col("src").alias("node"), start.alias("x"), start.alias("x_prev")).repartition(parts, "node"))
     checked = state
     rho2 = damping * damping
     omega = 1.0
@@ -116,7 +117,7 @@ def pagerank(
         )
         if i % check_every and i < max_rounds:
             continue
-        state = _cut(state.repartition(parts, "node"))
+        state = checkpointed(state.repartition(parts, "node"))
         last = checked.select("node", F.col("x").alias("x_last"))
         delta = state.join(last, "node").agg(
             F.max(F.abs(F.col("x") - F.col("x_last")) / F.abs(F.col("x")))
@@ -131,7 +132,7 @@ def hops_from(edges: DataFrame, seed: str, max_rounds: int = 1000) -> DataFrame:
     """(node, hops): breadth-first distance from ``seed`` to every reachable node."""
     links = edges.select("src", "dst").distinct()
     seen = links.where(F.col("src") == F.lit(seed)).select(F.col("src").alias("node")).distinct()
-    seen = _cut(seen.select("node", F.lit(0).alias("hops")))
+    seen = checkpointed(seen.select("node", F.lit(0).alias("hops")))
     frontier = seen
     for level in range(1, max_rounds + 1):
         reached = (
@@ -141,10 +142,10 @@ def hops_from(edges: DataFrame, seed: str, max_rounds: int = 1000) -> DataFrame:
             .distinct()
             .join(seen.select("node"), "node", "left_anti")
         )
-        frontier = _cut(reached.select("node", F.lit(level).alias("hops")))
+        frontier = checkpointed(reached.select("node", F.lit(level).alias("hops")))
         if frontier.limit(1).count() == 0:
             break
-        seen = _cut(seen.unionByName(frontier))
+        seen = checkpointed(seen.unionByName(frontier))
     return seen
 
 
@@ -156,7 +157,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     label weighing as its strongest edge), ties going to the smallest label.
     A fixed number of synchronous rounds keeps the cost predictable.
     """
-    labels = _cut(nodes_of(edges).select("node", F.col("node").alias("label")))
+    labels = checkpointed(nodes_of(edges).select("node", F.col("node").alias("label")))
     strongest = edges.groupBy(F.col("src").alias("node")).agg(F.max("w").alias("self_w"))
     for _ in range(rounds):
         votes = (
@@ -169,5 +170,5 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
         best = votes.groupBy("node").agg(
             F.min_by("label", F.struct(-F.col("score"), F.col("label"))).alias("label")
         )
-        labels = _cut(best)
+        labels = checkpointed(best)
     return labels.withColumnRenamed("label", "community")

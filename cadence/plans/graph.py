@@ -18,7 +18,7 @@ def collaboration_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     rounds read it from the shared folder instead of re-deriving it.
     """
     pairs = track_pair_counts(current_tracks(spark, base_dir).select("id_artists"))
-    return g._cut(g.undirected(pairs))
+    return g.checkpointed(g.undirected(pairs))
 
 
 def collab_components(spark: SparkSession, base_dir: str) -> DataFrame:
