@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.lists import list_elements
 from cadence.operators.credits import ordered_pairs_in_list
-from cadence.session import shared_dir
+from cadence.session import checkpointed
 
 
 def credit_multiplicity(credits: DataFrame, materialize: bool = False) -> DataFrame:
@@ -28,8 +28,7 @@ def credit_multiplicity(credits: DataFrame, materialize: bool = False) -> DataFr
     """
     mult = credits.groupBy("name", "artist").agg(F.count(F.lit(1)).alias("m"))
     if materialize:
-        shared_dir(mult.sparkSession)
-        mult = mult.checkpoint(eager=True)
+        mult = checkpointed(mult)
     return mult
 
 

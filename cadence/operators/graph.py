@@ -15,13 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.session import shared_dir
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read back, lineage cut."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from cadence.session import checkpointed
 
 
 def undirected(pairs: DataFrame, a: str = "artist", b: str = "artist2", w: str = "num_collabs") -> DataFrame:

@@ -17,18 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.session import shared_dir
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder once, for jobs that pass over it many times.
-
-    Iterative fits read their input every round; reading a checkpoint avoids
-    re-running the plan (and its shuffles) each time, and unlike a cache it
-    survives the loss of an executor.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from cadence.session import checkpointed
 
 
 def assemble(df: DataFrame, cols, out: str = "features") -> DataFrame:
@@ -61,7 +50,7 @@ def kmeans_fixed_point(
     its own cluster. A cluster left empty is re-seeded with the point
     farthest from its old centre.
     """
-    points = materialize(points.select("id", *cols))
+    points = checkpointed(points.select("id", *cols))
     n = points.count()
     if n <= k:
         # one cluster per point is the only split with no empty cluster
@@ -95,7 +84,7 @@ def kmeans_fixed_point(
 
 def least_squares_fit(rows: DataFrame, label: str, cols) -> DataFrame:
     """(id, fitted): ordinary least squares with an intercept, no regularisation."""
-    vec = materialize(assemble(rows.select("id", F.col(label).cast("double").alias("label"), *cols), cols))
+    vec = checkpointed(assemble(rows.select("id", F.col(label).cast("double").alias("label"), *cols), cols))
     if vec.limit(1).count() == 0:
         return rows.sparkSession.createDataFrame([], "id string, fitted double")
     # "auto" solves the normal equations and falls back to L-BFGS when they are singular
@@ -115,7 +104,7 @@ def logistic_fit(rows: DataFrame, label_col: str, cols, newton_rounds: int = 8)
     """
     import numpy as np
 
-    vec = materialize(assemble(rows.select("id", F.col(label_col).cast("double").alias("label"), *cols), cols))
+    vec = checkpointed(assemble(rows.select("id", F.col(label_col).cast("double").alias("label"), *cols), cols))
     n_rows, n_pos = vec.agg(F.count(F.lit(1)), F.sum("label")).first()
     if not n_rows:
         return rows.sparkSession.createDataFrame([], "id string, probability double")
@@ -155,7 +144,7 @@ def multiclass_fit(train: DataFrame, score: DataFrame, cols) -> DataFrame:
     """
     from pyspark.ml.feature import StringIndexer
 
-    train = materialize(train)
+    train = checkpointed(train)
     labels_seen = [r[0] for r in train.select("label").distinct().limit(2).collect()]
     if len(labels_seen) < 2:
         only = labels_seen[0] if labels_seen else None

@@ -33,7 +33,7 @@ def misra_gries(df: DataFrame, col: str, k: int) -> tuple[DataFrame, int]:
     per-task summaries (at most k rows each) are materialised once, so the
     total and the counters come from one pass over the input.
     """
-    from cadence.session import shared_dir
+    from cadence.session import checkpointed
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
@@ -47,8 +47,7 @@ def misra_gries(df: DataFrame, col: str, k: int) -> tuple[DataFrame, int]:
         yield pd.DataFrame({"value": values, "c": list(counters.to_numpy(dtype="int64")) + [seen]})
 
     partial = df.select(col).where(F.col(col).isNotNull()).mapInPandas(summarize, "value string, c bigint")
-    shared_dir(df.sparkSession)
-    partial = partial.checkpoint(eager=True)
+    partial = checkpointed(partial)
     n = partial.where(F.col("value").isNull()).agg(F.sum("c")).first()[0] or 0
     counters = partial.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.sum("c").cast("bigint").alias("est_count")

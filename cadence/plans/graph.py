@@ -9,6 +9,7 @@ from cadence.functions.lists import list_elements
 from cadence.operators import graph as g
 from cadence.operators.collaboration import track_pair_counts
 from cadence.plans.common import current_artists, current_tracks
+from cadence.session import checkpointed
 
 
 def collaboration_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def collaboration_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     rounds read it from the shared folder instead of re-deriving it.
     """
     pairs = track_pair_counts(current_tracks(spark, base_dir).select("id_artists"))
-    return g.checkpointed(g.undirected(pairs))
+    return checkpointed(g.undirected(pairs))
 
 
 def collab_components(spark: SparkSession, base_dir: str) -> DataFrame:

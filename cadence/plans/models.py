@@ -10,6 +10,7 @@ from cadence.functions.lists import list_elements
 from cadence.operators import models as m
 from cadence.plans.common import current_artists, current_tracks
 from cadence.schemas import FEATURES
+from cadence.session import checkpointed
 
 # Columns that explain popularity: the seven features plus loudness, tempo,
 # the explicit flag and the mode.
@@ -62,7 +63,7 @@ def genre_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     artists = current_artists(spark, base_dir).select("id", "genres")
     # both the training rows and the artists to score start from the profiles
-    profiles = m.materialize(artist_profiles(spark, base_dir))
+    profiles = checkpointed(artist_profiles(spark, base_dir))
     train = (
         artists.select("id", F.explode(F.array_distinct(list_elements("genres"))).alias("label"))
         .join(profiles, "id")

@@ -12,7 +12,7 @@ from cadence.operators.similarity import score_pairs, side_by_side
 from cadence.plans import sqltext as q
 from cadence.plans.common import current_artists, current_tracks
 from cadence.schemas import FEATURES
-from cadence.session import run_dir
+from cadence.session import checkpointed, run_dir
 from cadence.sources import tables
 from cadence.sources.sinks import write_tsv
 
@@ -237,9 +237,7 @@ def nearest_tracks_for_seeds(spark: SparkSession, base_dir: str, k: int = 10) ->
     The candidate tracks are read by several passes (count, grid quantiles,
     two joins), so they are materialised once in the shared folder.
     """
-    from cadence.operators.models import materialize
-
-    tracks = materialize(current_tracks(spark, base_dir).where(all_present(FEATURES)).select("id", *FEATURES))
+    tracks = checkpointed(current_tracks(spark, base_dir).where(all_present(FEATURES)).select("id", *FEATURES))
     seed_ids = tables.track_pairs(spark, base_dir).select(F.col("id2").alias("id")).where(
         F.col("id").isNotNull()
     ).distinct()

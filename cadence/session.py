@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: adaptive execution with skew splitting, UTC
 # timestamps and the Arrow path for the few pandas steps.
@@ -84,6 +84,17 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK[app]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    For inputs that several passes or actions read (iterations, model fits,
+    branches of one job): the plan runs once, the lineage is cut, and unlike
+    a cache the result survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
