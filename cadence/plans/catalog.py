@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.dates import release_day
-from cadence.functions.delimited import to_double, whole_double_to_int, empty_to_null
+from cadence.functions.delimited import empty_to_null, to_double, whole_double_to_int
 from cadence.functions.lists import parse_list_text, parse_list_text_legacy, render_bag
 from cadence.operators.credits import aligned_credits as zip_credits
 from cadence.operators.credits import credit_positions
