@@ -113,3 +113,18 @@ def test_degree_from_credits_equals_degree_from_pairs(spark, medium):
     via_pairs = {r[0]: r[1] for r in op.weighted_degree(op.title_pair_counts(credits)).collect()}
     direct = {r[0]: r[1] for r in op.weighted_degree_from_credits(credits).collect()}
     assert via_pairs == direct and len(direct) > 0
+
+
+@pytest.mark.parametrize("side,explicit", [("above", None), ("below", 1), ("above", 0)])
+def test_candidate_parameters_match_sql(spark, small, side, explicit):
+    from cadence.plans import similarity
+
+    sql = similarity.seed_candidates_sql()
+    if side == "above":
+        sql = sql.replace("WHERE popularity < (SELECT avg(popularity)", "WHERE popularity > (SELECT avg(popularity)")
+    if explicit is not None:
+        sql = sql.replace("FROM current_tracks),\ns AS", f"FROM current_tracks WHERE explicit = {explicit}),\ns AS")
+    assert sql != similarity.seed_candidates_sql()
+    seed = spark.read.parquet(f"{small}/raw_tracks.parquet").agg({"id": "min"}).first()[0]
+    df = similarity.candidates(spark, small, seed, side, explicit)
+    assert_matches_sql(df, sql, small)
