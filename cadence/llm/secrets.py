@@ -78,7 +78,9 @@ def _matches(text: Column, rule: Rule) -> Column:
         ),
     )
     some = F.filter(found, lambda x: x["size"].isNotNull())
-    return F.when(F.contains(text, F.lit(rule.hint)), some) if rule.hint else some
+    # Most texts have no match: they are passed once, or only searched for the hint.
+    maybe = F.contains(text, F.lit(rule.hint)) if rule.hint else F.rlike(text, pattern)
+    return F.when(maybe, some)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
