@@ -74,6 +74,12 @@ def anchor_words(notice: str, threshold: float) -> set[str]:
     return anchors
 
 
+def _any_of(words: set[str]) -> str:
+    """A pattern that finds any of the words at a word's start, trying only those of the right first letter."""
+    by_letter = {w[0]: sorted(x[1:] for x in words if x[0] == w[0]) for w in sorted(words)}
+    return r"(?<![\p{L}\p{N}])(?:" + "|".join(f"{c}(?:{'|'.join(rest)})" for c, rest in by_letter.items()) + ")"
+
+
 def scan_licences(docs: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, part, licence, dice): parts of texts that match a template.
 
@@ -92,8 +98,7 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, threshold: float = THRES
     if not sizes:
         raise ValueError("no template has two words")
     least, most = size_bounds(sizes[0], threshold)[0], size_bounds(sizes[-1], threshold)[1]
-    anchors = sorted(set().union(*(anchor_words(t, threshold) for _, t in templates)))
-    has_anchor = F.rlike(F.lower(F.col("said")), F.lit("|".join(anchors)))
+    has_anchor = F.rlike(F.lower(F.col("said")), F.lit(_any_of(set().union(*(anchor_words(t, threshold) for _, t in templates)))))
     docs = docs.select("doc_id", F.col("text").cast("string").alias("said")).where(has_anchor)
     text = F.col("said")
     lines, paragraphs = F.split(text, "\n"), F.split(text, r"\n\s*\n")
