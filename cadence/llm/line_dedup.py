@@ -23,7 +23,7 @@ SLOT_BITS = 21
 #: Occurrences of a word from which its lines are compared by several tasks.
 GROUP_ROWS = 100_000
 #: Earlier lines proposed per line and word at first; a line that none of them matches gets all.
-PROPOSED = 8
+PROPOSED = 2
 
 _POSTING = pa.schema([("key", pa.int64()), ("info", pa.int64()), ("sketch", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32())])
 _LINE = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.int64()), ("sketch", pa.int64())])
@@ -187,7 +187,8 @@ def _meet(limit: int | None):
 
 
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(line, r"[\x20\t\n\x0B\f\r]+"), lambda w: w != ""))
+    """The distinct words of a line."""
+    return F.array_except(F.split(line, r"[\x20\t\n\x0B\f\r]+"), F.array(F.lit("")))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -195,14 +196,14 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = pairs.select("doc_id", "line").union(pairs.select("first_doc", "first_line")).distinct()
     asked = ends.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.split(F.col("text").cast("string"), "\n").alias("all")).join(asked, "doc_id")
-    # Lines are zipped with their numbers once per text and filtered, not split again for each.
     said = texts.select("doc_id", "lines", F.posexplode("all").alias("line", "said")).where(F.array_contains("lines", F.col("line")))
-    sets = checkpointed(said.select("doc_id", "line", _words(F.col("said")).alias("words")))
-    first = sets.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("words").alias("first_words"))
-    both = pairs.join(sets, ["doc_id", "line"]).join(first, ["first_doc", "first_line"])
+    said = checkpointed(said.select("doc_id", "line", "said"))
+    first = said.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("said").alias("first_said"))
+    both = pairs.join(said, ["doc_id", "line"]).join(first, ["first_doc", "first_line"])
+    sets = both.select("doc_id", "line", _words(F.col("said")).alias("words"), _words(F.col("first_said")).alias("first_words"))
     shared = F.size(F.array_intersect("words", "first_words"))
     alike = shared >= SIMILARITY * (F.size("words") + F.size("first_words") - shared) - 1e-9
-    return both.where(alike).select("doc_id", "line").distinct()
+    return sets.where(alike).select("doc_id", "line").distinct()
 
 
 def later_matches(docs: DataFrame) -> DataFrame:
