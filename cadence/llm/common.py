@@ -111,8 +111,8 @@ def components(edges: DataFrame) -> DataFrame:
     """(node, component) of the links (a, b): the smallest node reachable, for every linked node.
 
     Every round points each node at its smallest neighbour, follows these
-    pointers once more, and replaces both ends of every link by what they
-    point at; links inside one group vanish, so the rest shrinks by a
+    pointers to their ends (each step doubles how far they reach), and
+    replaces both ends of every link by what they point at; links inside one group vanish, so the rest shrinks by a
     constant factor. Rounds go on until no link is left. What a round stores
     is checkpointed, so a lost executor repeats one round.
     """
@@ -121,8 +121,12 @@ def components(edges: DataFrame) -> DataFrame:
     while not links.isEmpty():
         both = links.select(F.col("a").alias("node"), F.col("b").alias("to")).union(links.select("b", "a"))
         up = checkpointed(both.groupBy("node").agg(F.least("node", F.min("to")).alias("up")))
-        over = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        up = checkpointed(up.join(over, "up", "left").select("node", F.coalesce("top", "up").alias("up")))
+        moved = True
+        while moved:
+            over = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
+            up = checkpointed(up.join(over, "up", "left").select("node", F.coalesce("top", "up").alias("up"), (F.col("top") < F.col("up")).alias("moved")))
+            moved = not up.where("moved").isEmpty()
+            up = up.drop("moved")
         steps.append(up)
         for end in ("a", "b"):
             links = links.join(up.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("up", end)

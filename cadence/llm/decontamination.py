@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cadence.llm.common import mix, powers
 
@@ -174,24 +175,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(total // ITEM_BLOCK) + 1
     kinds = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
     found = None
     for block in range(blocks):
         some = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toLocalIterator()]
         shared = docs.sparkSession.sparkContext.broadcast(some)
 
-        def run(frames, shared=shared):
+        def run(batches, shared=shared):
             passages = Passages(shared.value)
-            for frame in frames:
-                rows, first, size = [], 0, 0
-                texts = frame.text.tolist()
+            for b in batches:
+                at, items, edits, first, size = [], [], [], 0, 0
+                texts = b.column(1).to_pylist()
                 for i, t in enumerate(texts):
                     size += len(t)
                     if size >= 1 << 19 or i == len(texts) - 1:
-                        rows += [(frame.doc_id.iat[first + n], item, edits) for n, item, edits in passages.find(texts[first : i + 1])]
+                        for n, item, k in passages.find(texts[first : i + 1]):
+                            at.append(first + n)
+                            items.append(item)
+                            edits.append(k)
                         first, size = i + 1, 0
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits"])
+                yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(at, pa.int64())), pa.array(items, item_type), pa.array(edits, pa.int32())], names=["doc_id", "item_id", "edits"])
 
-        one = docs.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text")).mapInPandas(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int")
+        one = docs.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int")
         found = one if found is None else found.union(one)
     return found.groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("passages"), F.min("edits").alias("edits"))
 

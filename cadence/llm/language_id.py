@@ -10,7 +10,6 @@ longest distance for one that the profile lacks. The nearest profile wins.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,14 +92,17 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, sample: int =
     chosen = labelled.where("lang is not null and text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").where("lang is not null").select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
 
-    def count(frames):
-        for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
-                got = [ngrams(t) for t in texts]
+    def count(batches):
+        for b in batches:
+            grams: dict[str, list] = {}
+            for lang, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                grams.setdefault(lang, []).append(ngrams(text))
+            for lang, got in grams.items():
                 codes, at = np.unique(np.concatenate([g[0] for g in got]), return_inverse=True)
-                yield pd.DataFrame({"lang": lang, "code": codes, "n": np.bincount(at, np.concatenate([g[1] for g in got])).astype(np.int64)})
+                n = np.bincount(at, np.concatenate([g[1] for g in got]), len(codes)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(n)], names=["lang", "code", "n"])
 
-    totals = rows.mapInPandas(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    totals = rows.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
     ranked: dict[str, list[int]] = {}
     for r in totals.withColumn("r", rank).where(F.col("r") <= size).orderBy("lang", "r").toLocalIterator():

@@ -67,7 +67,7 @@ def anchor_words(notice: str, threshold: float) -> set[str]:
     pairs = set(zip(said, said[1:]))
     spare, lost, anchors = len(pairs) * (1 - threshold / (2 - threshold)), set(), set()
     for w in sorted(set(said), key=lambda w: (-len(w), w)):
-        if len(lost) > spare:
+        if len(lost) > spare + 1e-9:
             break
         anchors.add(w)
         lost |= {p for p in pairs if w in p}
@@ -108,7 +108,7 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, threshold: float = THRES
     # A word has a letter at least and a distinct pair two words: this bounds the size before words are made.
     short = parts.where((F.length("said") > 2 * least) & has_anchor)
     made = short.select("doc_id", "part", word_pairs(F.col("said")).alias("pairs"))
-    sized = made.withColumn("n", F.size("pairs")).where(F.col("n").between(least, most))
+    sized = made.withColumn("n", F.size("pairs")).where(F.col("n").between(least - 1e-9, most + 1e-9))
     shared = sized.select("doc_id", "part", "n", F.explode("pairs").alias("pair")).join(
         F.broadcast(listed.select("template", "licence", F.size("pairs").alias("m"), F.explode("pairs").alias("pair"))), "pair"
     )

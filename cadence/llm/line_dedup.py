@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import mix, text_blocks, words_of
@@ -186,9 +186,15 @@ def _meet(limit: int | None):
     return run
 
 
-def _words(line: Column) -> Column:
-    """The distinct words of a line."""
-    return F.array_except(F.split(line, r"[\x20\t\n\x0B\f\r]+"), F.array(F.lit("")))
+def _alike(batches):
+    """The later lines of pairs whose sets of words reach the similarity."""
+    for b in batches:
+        keep = []
+        for one, other in zip(b.column(2), b.column(3)):
+            x, y = (set(t.as_py().encode("utf-8", "replace").split()) for t in (one, other))
+            shared = len(x & y)
+            keep.append(shared >= SIMILARITY * (len(x) + len(y) - shared) - 1e-9)
+        yield b.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
 def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -200,10 +206,7 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     said = checkpointed(said.select("doc_id", "line", "said"))
     first = said.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("said").alias("first_said"))
     both = pairs.join(said, ["doc_id", "line"]).join(first, ["first_doc", "first_line"])
-    sets = both.select("doc_id", "line", _words(F.col("said")).alias("words"), _words(F.col("first_said")).alias("first_words"))
-    shared = F.size(F.array_intersect("words", "first_words"))
-    alike = shared >= SIMILARITY * (F.size("words") + F.size("first_words") - shared) - 1e-9
-    return sets.where(alike).select("doc_id", "line").distinct()
+    return both.select("doc_id", "line", "said", "first_said").mapInArrow(_alike, "doc_id long, line int").distinct()
 
 
 def later_matches(docs: DataFrame) -> DataFrame:

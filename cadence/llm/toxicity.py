@@ -252,15 +252,16 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) -> Mo
     if not bad:
         return Model()
 
-    def count(frames):
-        for frame in frames:
+    def count(batches):
+        for b in batches:
             k, n = Counter(), Counter()
-            for toxic, text in zip(frame.toxic, frame.text):
+            for toxic, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 (k if toxic == 1 else n).update(_terms(text))
-            yield pd.DataFrame({"term": list(k), "k": list(k.values()), "n": [n[t] for t in k]})
-            yield pd.DataFrame([(t, 0, c) for t, c in n.items() if t not in k], columns=["term", "k", "n"])
+            terms = list(k | n)
+            columns = (pa.array(terms, pa.string()), pa.array([k[t] for t in terms], pa.int64()), pa.array([n[t] for t in terms], pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, names=["term", "k", "n"])
 
-    totals = rows.mapInPandas(count, "term string, k long, n long").groupBy("term").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
+    totals = rows.mapInArrow(count, "term string, k long, n long").groupBy("term").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
     k, n = F.col("k"), F.col("n")
     weight = F.log((k + 0.5) / (bad + 1)) - F.log((n + 0.5) / (good + 1))
     expected = (k + n) * bad / (bad + good)
@@ -269,13 +270,15 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) -> Mo
     told = told.where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE))
     model = Model(*choose_terms(told.orderBy(F.desc("evidence"), "term").limit(CANDIDATES).toPandas()))
 
-    def find(frames):
-        for frame in frames:
-            found = [model.hits(t) for t in frame.text]
-            yield pd.DataFrame({"toxic": frame.toxic, "hits": [[{"word": h[0], "term": h[1], "weight": h[2], "edits": h[3]} for h in hits] for hits in found]})
+    hit = pa.list_(pa.struct([("word", pa.string()), ("term", pa.string()), ("weight", pa.float64()), ("edits", pa.int32())]))
+
+    def find(batches):
+        for b in batches:
+            found = [[dict(zip(("word", "term", "weight", "edits"), h)) for h in model.hits(t)] for t in b.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, hit)], names=["toxic", "hits"])
 
-    hit = "array<struct<word:string,term:string,weight:double,edits:int>>"
-    found = [(r.toxic, r.hits) for r in rows.mapInPandas(find, f"toxic int, hits {hit}").toLocalIterator()]
+    schema = "toxic int, hits array<struct<word:string,term:string,weight:double,edits:int>>"
+    found = [(r.toxic, r.hits) for r in rows.mapInArrow(find, schema).toLocalIterator()]
     model.innocent = frozenset(h.word for toxic, hits in found if not toxic for h in hits if h.edits)
     sums = np.array([evidence((h.term, h.weight) for h in hits if h.word not in model.innocent or not h.edits) for _, hits in found])
     model.slope, model.bias = _fit(sums, np.array([t for t, _ in found], dtype=float))
