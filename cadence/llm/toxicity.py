@@ -258,7 +258,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCS) -> Mo
             for toxic, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 (k if toxic == 1 else n).update(_terms(text))
             terms = list(k | n)
-            columns = (pa.array(terms, pa.string()), pa.array([k[t] for t in terms], pa.int64()), pa.array([n[t] for t in terms], pa.int64()))
+            columns = [pa.array(terms, pa.string()), pa.array([k[t] for t in terms], pa.int64()), pa.array([n[t] for t in terms], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["term", "k", "n"])
 
     totals = rows.mapInArrow(count, "term string, k long, n long").groupBy("term").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
