@@ -18,7 +18,7 @@ ELEMENT_PATTERN = r"""'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+\"""
 # Well-formed list text: brackets around zero or more elements, each
 # separated by a comma and optional spaces.
 LIST_PATTERN = (
-    r"(?s)\A\[(?:(?:" + ELEMENT_PATTERN + r")(?:, *(?:" + ELEMENT_PATTERN + r"))*)?\]\z"
+    r"(?s)\A\[(?:(?:" + ELEMENT_PATTERN + r")(?:, *(?:" + ELEMENT_PATTERN + r"))*+)?\]\z"
 )
 
 _UNESCAPE = r"(?s)\\(.)"

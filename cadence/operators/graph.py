@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     the nodes whose label dropped in the previous round offer it to their
     neighbours, and a node keeps the smallest of its label and the offers.
     It stops when no label changes, after at most as many rounds as the
-    longest shortest path; late rounds touch only the shrinking frontier.
+    longest shortest path, and raises an error at ``max_rounds``; late rounds touch only the shrinking frontier.
     """
     labels = checkpointed(nodes_of(edges).select("node", F.col("node").alias("label"), F.lit(True).alias("changed")))
     for _ in range(max_rounds):
@@ -49,8 +49,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         )
         labels = checkpointed(nxt)
         if labels.where(F.col("changed")).limit(1).count() == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError(f"labels still change after {max_rounds} rounds")
 
 
 def pagerank(
@@ -118,13 +118,13 @@ def pagerank(
         ).first()[0] or 0.0
         checked = state
         if delta < tol:
-            break
-    return state.select("node", F.col("x").alias("rank"))
+            return state.select("node", F.col("x").alias("rank"))
+    raise RuntimeError(f"ranks still move by more than {tol} after {max_rounds} rounds")
 
 
 def hops_from(edges: DataFrame, seed: str, max_rounds: int = 1000) -> DataFrame:
     """(node, hops): breadth-first distance from ``seed`` to every reachable node."""
-    links = edges.select("src", "dst").distinct()
+    links = edges.select("src", "dst")
     seen = links.where(F.col("src") == F.lit(seed)).select(F.col("src").alias("node")).distinct()
     seen = checkpointed(seen.select("node", F.lit(0).alias("hops")))
     frontier = seen
@@ -138,9 +138,9 @@ def hops_from(edges: DataFrame, seed: str, max_rounds: int = 1000) -> DataFrame:
         )
         frontier = checkpointed(reached.select("node", F.lit(level).alias("hops")))
         if frontier.limit(1).count() == 0:
-            break
+            return seen
         seen = checkpointed(seen.unionByName(frontier))
-    return seen
+    raise RuntimeError(f"nodes are still being reached after {max_rounds} rounds")
 
 
 def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from cadence.operators.credits import aligned_credits as zip_credits
 from cadence.operators.credits import credit_positions
 from cadence.plans import sqltext as q
 from cadence.plans.common import current_artists, current_tracks
-from cadence.schemas import FEATURES, RAW_TRACKS, TRACK_COLUMNS
+from cadence.schemas import FEATURES, RAW_TRACKS, TRACK_COLUMNS, TRACK_PAIRS
 from cadence.session import run_dir
 from cadence.sources import exports, tables
 
@@ -129,15 +129,14 @@ def scan_artist_exports(spark: SparkSession, base_dir: str, quarantine_dir: str
 def scan_pair_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the ';'-delimited pair files, named by their header and typed by their values.
 
-    Column names come from the header line (all files must share it). A
-    column is read as double when every non-empty value in it reads as a
-    number, and stays text otherwise; the check is one aggregate pass.
+    Column names come from the header line (all files must share it). Ids are
+    text and audio features doubles, whatever a delivery holds; a feature that
+    is no number is null. A column of another name is read as double when
+    every non-empty value in it reads as a number, and stays text otherwise.
     """
     lines = exports.lines_of(tables.export_lines(spark, base_dir), "pairs_")
     headers = exports.header_names(lines, ";").select("names").distinct().collect()
     if not headers:
-        from cadence.schemas import TRACK_PAIRS
-
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRACK_PAIRS.fields)
         return spark.createDataFrame([], f"file string, line_no bigint, {cols}")
     if len(headers) != 1:
@@ -146,12 +145,10 @@ def scan_pair_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     split = exports.split_data_lines(lines, ";")
     # a short line leaves its missing fields null; extra fields are ignored
     raw = split.select("file", "line_no", *[F.get("fields", i).alias(n) for i, n in enumerate(names)])
-    numeric = raw.agg(
-        *[
-            F.coalesce(F.bool_and((F.col(n) == "") | to_double(F.col(n)).isNotNull()), F.lit(True)).alias(n)
-            for n in names
-        ]
-    ).first()
+    known = {f.name: f.dataType.simpleString() == "double" for f in TRACK_PAIRS.fields}
+    other = [n for n in names if n not in known]
+    checks = [F.coalesce(F.bool_and((F.col(n) == "") | to_double(F.col(n)).isNotNull()), F.lit(False)).alias(n) for n in other]
+    numeric = known | (raw.agg(*checks).first().asDict() if other else {})
     return raw.select(
         "file",
         "line_no",

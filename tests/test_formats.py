@@ -160,3 +160,19 @@ def test_converted_files_keep_line_order(spark, small, tmp_path):
         written = [line for p in parts for line in open(p, encoding="utf-8").read().splitlines()]
         assert written == lines
         assert written[0].startswith("id_")
+
+
+def test_long_lists_parse(spark):
+    text = "[" + ", ".join(f"'n{i}'" for i in range(50_000)) + "]"
+    assert spark.createDataFrame([(text,)], "t string").select(F.size(parse_list_text("t"))).first()[0] == 50_000
+
+
+@pytest.mark.parametrize("values", [None, "123;n/a", "123;0.5"])
+def test_pair_columns_have_fixed_types(spark, tmp_path, values):
+    from cadence.plans.catalog import scan_pair_exports
+    from tests.conftest import write_tables
+
+    # Made-up lines: a header alone, an unreadable number, an id of digits.
+    lines = [{"file": "pairs_a.csv", "line_no": i + 1, "line": t} for i, t in enumerate(["id;danceability", values]) if t]
+    got = scan_pair_exports(spark, write_tables(spark, tmp_path, export_lines=lines))
+    assert dict(got.dtypes)["id"] == "string" and dict(got.dtypes)["danceability"] == "double"
