@@ -19,12 +19,19 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n - 1) modulo 2**64."""
-    out = np.full(n, base, dtype=np.uint64)
-    if n:
-        out[0] = 1
-    return np.multiply.accumulate(out)
+    """base**0 .. base**(n - 1) modulo 2**64; a worker keeps those that a usual block of texts needs."""
+    held = _POWERS.get(base)
+    if held is None or len(held) < n:
+        held = np.full(max(n, 1 << 20), base, dtype=np.uint64)
+        held[0] = 1
+        held = np.multiply.accumulate(held)
+        if n <= 1 << 22:
+            _POWERS[base] = held
+    return held[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -3,8 +3,9 @@
 A line is the set of its words. Words are ordered by rarity, so two similar
 lines share one of their first, rare words (prefix filter). Under each such
 word, lines meet; sizes and the word's places in both bound how similar they
-can be (length and positional filters), and so does a 64-bit sketch of each
-set. The words of the pairs left are compared exactly.
+can be (length and positional filters), and so does a sketch of each set: the
+parities of 64 groups of words, 256 for long lines. The words of the pairs left
+are compared exactly.
 """
 
 from __future__ import annotations
@@ -15,19 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import mix, text_blocks, words_of
-from cadence.session import checkpointed
+from cadence.session import checkpointed, run_dir
 
 SIMILARITY = 0.8
 #: Slots of the table of word counts; its size is fixed and words that share a slot share a rank.
 SLOT_BITS = 21
 #: Occurrences of a word from which its lines are compared by several tasks.
 GROUP_ROWS = 100_000
-#: Earlier lines proposed per line and word at first; a line that none of them matches gets all.
-PROPOSED = 2
-
-_POSTING = pa.schema([("key", pa.int64()), ("info", pa.int64()), ("sketch", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32())])
+#: Earlier lines proposed per line and word at first: few if the nearest sketch leaves little doubt,
+#: else more. A line that none of them matches gets all.
+PROPOSED, DOUBTFUL = 2, 64
+#: Share of the allowed difference up to which a pair's sketches leave little doubt.
+CLEAR = 0.4
+#: Words from which a line has the wider sketch.
+LONG = 64
+
+_POSTING = pa.schema([("key", pa.int64()), ("info", pa.int64()), ("sketch", pa.int64()), ("wide1", pa.int64()), ("wide2", pa.int64()), ("wide3", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32())])
 _LINE = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.int64()), ("sketch", pa.int64())])
-_PAIR = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("first_doc", pa.int64()), ("first_line", pa.int32()), ("more", pa.bool_())])
+_PAIR = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("first_doc", pa.int64()), ("first_line", pa.int32()), ("more", pa.int64())])
+
+
+#: Level of a slot whose only word occurs once: no two lines share it.
+ONCE = 8
 
 
 def _slots(h: np.ndarray) -> np.ndarray:
@@ -67,7 +77,10 @@ class Lines:
         # The word's rank: its level above the rest of its hash, so that ties have an order too.
         level = levels[_slots(h)].astype(np.uint64) if levels is not None else np.uint64(0)
         word = (level << np.uint64(54)) | (h >> np.uint64(10))
-        order = np.lexsort((word, line))
+        if len(breaks) < 1 << 20:  # the line's number and the first bits of the rank fit one key
+            order = np.argsort((line.astype(np.uint64) << np.uint64(44)) | (word >> np.uint64(20)))
+        else:
+            order = np.lexsort((word, line))
         word, line = word[order], line[order]
         new = np.ones(len(word), dtype=bool)
         new[1:] = (word[1:] != word[:-1]) | (line[1:] != line[:-1])
@@ -80,7 +93,10 @@ class Lines:
         if len(self.begin):
             plain = mix(self.word & np.uint64((1 << 54) - 1))
             self.sum = np.add.reduceat(plain, self.begin)
-            self.sketch = np.bitwise_xor.reduceat(np.uint64(1) << (plain & np.uint64(63)), self.begin)
+            bit, part = np.uint64(1) << (plain & np.uint64(63)), (plain >> np.uint64(6)) & np.uint64(3)
+            self.sketch = np.bitwise_xor.reduceat(bit, self.begin)
+            # Parts 1 to 3 of the wider sketch; part 0 is what they leave of the plain one.
+            self.wide = [np.where(self.size >= LONG, np.bitwise_xor.reduceat(np.where(part == k, bit, 0), self.begin), 0) for k in (1, 2, 3)]
 
 
 def _postings(shared):
@@ -108,14 +124,16 @@ def _postings(shared):
                 line = np.repeat(taken, prefix)
                 place = np.arange(len(line)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
                 word = x.word[x.begin[line] + place]
+                common = word >> np.uint64(54) > ONCE
+                line, place, word = line[common], place[common], word[common]
                 info = (np.minimum(x.size[line], 1 << 23) << 40) | (np.minimum(place, 1 << 23) << 16)
                 blocks = (2.0 ** ((word >> np.uint64(54)).astype(float) / 8) / GROUP_ROWS).astype(np.int64) + 1
-                yield from _deal(word, info, x.sketch[line], doc[line], x.line[line].astype(np.int32), blocks)
+                yield from _deal(word, info, [s[line] for s in (x.sketch, *x.wide)], doc[line], x.line[line].astype(np.int32), blocks)
 
     return run
 
 
-def _deal(word, info, sketch, doc, line, blocks):
+def _deal(word, info, sketches, doc, line, blocks):
     """The rows, with those of very frequent words repeated for each cell of two blocks."""
     at = np.repeat(np.arange(len(word)), blocks)
     other = np.arange(len(at)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
@@ -124,12 +142,16 @@ def _deal(word, info, sketch, doc, line, blocks):
     cell = np.minimum(own, other) * many + np.maximum(own, other)
     side = np.where(own == other, 0, own % 65535 + 1)
     key = np.where(many > 1, mix(word[at] + cell.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), word[at])
-    columns = (key.view(np.int64), info[at] | side, sketch[at].view(np.int64), doc[at], line[at])
+    columns = (key.view(np.int64), info[at] | side, *(s[at].view(np.int64) for s in sketches), doc[at], line[at])
     yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _POSTING)], schema=_POSTING)
 
 
 def _meet(limit: int | None):
-    """Pairs of a later and an earlier line under one key; the key's rows arrive together, by size."""
+    """Pairs of a later and an earlier line under one key; the key's rows arrive together, by size.
+
+    ``more`` is the key if it holds further candidates for the later line. A
+    last column can say for which later lines pairs are asked.
+    """
 
     def run(batches):
         held = None
@@ -144,9 +166,10 @@ def _meet(limit: int | None):
         if held is not None:
             yield from compare(*held)
 
-    def compare(key, info, sketch, doc, line, wanted=None):
+    def compare(key, info, sketch, wide1, wide2, wide3, doc, line, asked=None):
         size, place, side = info >> 40, (info >> 16) & 0xFFFFFF, info & 0xFFFF
-        bits, at, far = sketch.view(np.uint64), np.arange(max(0, len(key) - 1)), 1
+        sketch, wide1, wide2, wide3 = (w.view(np.uint64) for w in (sketch, wide1, wide2, wide3))
+        at, far = np.arange(max(0, len(key) - 1)), 1
         got, count = [], np.zeros(len(key), dtype=np.int64)
         while len(at):
             at = at[: np.searchsorted(at, len(key) - far)]
@@ -154,23 +177,34 @@ def _meet(limit: int | None):
             # Sizes grow along a key, so a pair too unlike in size has none better behind it.
             near = (key[at] == key[to]) & (size[at] >= SIMILARITY * size[to] - 1e-9)
             at, to = at[near], to[near]
-            shared = np.ceil(SIMILARITY / (1 + SIMILARITY) * (size[at] + size[to]) - 1e-9)
-            fits = np.minimum(size[at] - place[at], size[to] - place[to]) + np.minimum(place[at], place[to]) >= shared
-            differ = np.bitwise_count(bits[at] ^ bits[to])
-            fits &= (differ <= size[at] + size[to] - 2 * shared) & ((side[at] == 0) | (side[at] != side[to]))
-            a, b, d = at[fits], to[fits], differ[fits]
+            both = size[at] + size[to]
+            shared = np.ceil(SIMILARITY / (1 + SIMILARITY) * both - 1e-9)
+            # Under the first word that two lines share, all they share is still to come.
+            fits = (np.minimum(size[at] - place[at], size[to] - place[to]) >= shared) & ((side[at] == 0) | (side[at] != side[to]))
+            a, b, most = at[fits], to[fits], (both - 2 * shared)[fits]
+            differ = np.bitwise_count(sketch[a] ^ sketch[b]).astype(np.int64)
+            fits = differ <= most
+            a, b, most, differ = a[fits], b[fits], most[fits], differ[fits]
             if len(a):
+                long = np.flatnonzero((size[a] >= LONG) & (size[b] >= LONG))
+                parts = [w[a[long]] ^ w[b[long]] for w in (wide1, wide2, wide3)]
+                parts.append(sketch[a[long]] ^ sketch[b[long]] ^ parts[0] ^ parts[1] ^ parts[2])
+                differ[long] = sum(np.bitwise_count(p).astype(np.int64) for p in parts)
+                fits = differ <= most
+                a, b, most, differ = a[fits], b[fits], most[fits], differ[fits]
                 later = (doc[a] > doc[b]) | ((doc[a] == doc[b]) & (line[a] > line[b]))
                 a, b = np.where(later, a, b), np.where(later, b, a)
+                if asked is not None:
+                    a, b, most, differ = (x[asked[a]] for x in (a, b, most, differ))
                 np.add.at(count, a, 1)
-                got.append((a, b, d))
+                got.append((a, b, differ / np.maximum(most, 1)))
             far += 1
             if got and (far % 64 == 0 or not len(at)):
                 got = [best(*(np.concatenate(c) for c in zip(*got)))]
         if got:
             a, b, _ = best(*(np.concatenate(c) for c in zip(*got)))
-            more = count[a] > limit if limit else np.zeros(len(a), dtype=bool)
-            columns = (doc[a], line[a], doc[b], line[b], more)
+            more = count[a] > np.bincount(a, minlength=len(key))[a]
+            columns = (doc[a], line[a], doc[b], line[b], pa.array(key[a], mask=~more))
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _PAIR)], schema=_PAIR)
 
     def best(a, b, d):
@@ -180,8 +214,10 @@ def _meet(limit: int | None):
         order = np.lexsort((b, d, a))
         a, b, d = a[order], b[order], d[order]
         start = np.flatnonzero(np.diff(a, prepend=-1))
-        rank = np.arange(len(a)) - np.repeat(start, np.diff(np.append(start, len(a))))
-        return a[rank < limit], b[rank < limit], d[rank < limit]
+        length = np.diff(np.append(start, len(a)))
+        rank = np.arange(len(a)) - np.repeat(start, length)
+        keep = rank < np.repeat(np.where(d[start] <= CLEAR, limit, max(limit, DOUBTFUL)), length)
+        return a[keep], b[keep], d[keep]
 
     return run
 
@@ -231,16 +267,25 @@ def later_matches(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "line")
     firsts = checkpointed(lines.groupBy("words", "sketch").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
     levels = spark.sparkContext.broadcast(word_levels(rows))
-    posted = rows.mapInArrow(_postings(levels), "key long, info long, sketch long, doc_id long, line int")
-    dealt = posted.repartition("key").sortWithinPartitions("key", "info")
-    kind = "doc_id long, line int, first_doc long, first_line int, more boolean"
-    pairs = checkpointed(dealt.mapInArrow(_meet(PROPOSED), kind).groupBy("doc_id", "line", "first_doc", "first_line").agg(F.max("more").alias("more")))
+    posted = rows.mapInArrow(_postings(levels), "key long, info long, sketch long, wide1 long, wide2 long, wide3 long, doc_id long, line int")
+    kind = "doc_id long, line int, first_doc long, first_line int, more long"
+
+    def met(some: DataFrame, limit: int | None) -> DataFrame:
+        found = some.repartition("key").sortWithinPartitions("key", "info").mapInArrow(_meet(limit), kind)
+        return checkpointed(found.groupBy("doc_id", "line", "first_doc", "first_line").agg(F.collect_set("more").alias("more")))
+
+    pairs = met(posted, PROPOSED)
     similar = checkpointed(_verified(docs, pairs))
-    unsure = pairs.where("more").select("doc_id", "line").distinct().join(similar, ["doc_id", "line"], "left_anti")
-    unsure = checkpointed(unsure)
+    unsure = pairs.select("doc_id", "line", F.explode("more").alias("key")).distinct().join(similar, ["doc_id", "line"], "left_anti")
+    # Stored as a table, so that Spark knows its size: mostly few rows, which needn't shuffle the others.
+    path = run_dir(spark, "unsure")
+    unsure.write.parquet(path)
+    unsure = spark.read.parquet(path)
     if not unsure.isEmpty():
-        rest = dealt.mapInArrow(_meet(None), kind).join(unsure, ["doc_id", "line"], "left_semi").distinct()
-        similar = checkpointed(similar.union(_verified(docs, checkpointed(rest))))
+        under = posted.join(unsure.select("key").distinct(), "key", "left_semi")
+        asked = under.join(unsure.withColumn("asked", F.lit(True)), ["key", "doc_id", "line"], "left")
+        rest = met(asked.select(*posted.columns, F.coalesce("asked", F.lit(False)).alias("asked")), None)
+        similar = checkpointed(similar.union(_verified(docs, rest)))
     # A similar line's copies go with it, and so do all copies but the first of any line.
     first = firsts.select("words", "sketch", F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line"), "n")
     repeated = first.where("n > 1").select("words", "sketch", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))

@@ -93,6 +93,7 @@ def test_similar_lines(spark, odd_texts, monkeypatch):
     assert {tuple(r) for r in line_dedup.later_matches(docs).collect()} == want
     monkeypatch.setattr(line_dedup, "GROUP_ROWS", 3)
     monkeypatch.setattr(line_dedup, "PROPOSED", 1)
+    monkeypatch.setattr(line_dedup, "DOUBTFUL", 1)
     cleaned = line_dedup.remove_similar_lines(docs)
     assert cleaned.columns == docs.columns
     for r in cleaned.collect():
