@@ -86,6 +86,38 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     )
 
 
+def histograms(df: DataFrame, cols: list[str], bins: int = 50) -> DataFrame:
+    """(feature, bin, lo, hi, n): the histogram of each column over its own range.
+
+    All ranges come from one aggregate and all counts from another, so the
+    table is read twice, however many columns there are. A column without
+    values has no rows.
+    """
+    spark = df.sparkSession
+    numbers = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols])
+    ends = numbers.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in cols for f in (F.min, F.max)]).first()
+    ranges = {c: (ends[f"min_{c}"], ends[f"max_{c}"]) for c in cols if ends[f"min_{c}"] is not None}
+    if not ranges:
+        return spark.createDataFrame([], "feature string, bin int, lo double, hi double, n bigint")
+
+    def placed(c: str):
+        lo, hi = ranges[c]
+        b = F.least(F.floor((F.col(c) - lo) * bins / F.lit(hi - lo)), F.lit(bins - 1)) if hi > lo else F.lit(0)
+        return F.struct(F.lit(c).alias("feature"), F.when(F.col(c).isNotNull(), b).cast("int").alias("bin"))
+
+    counts = numbers.select(F.inline(F.array(*[placed(c) for c in ranges]))).where("bin is not null").groupBy("feature", "bin").count()
+    known = spark.createDataFrame([(c, *r) for c, r in ranges.items()], "feature string, lo0 double, hi0 double")
+    grid = known.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    width = F.col("hi0") - F.col("lo0")
+    return grid.join(counts, ["feature", "bin"], "left").select(
+        "feature",
+        "bin",
+        (F.col("lo0") + F.col("bin") * width / bins).alias("lo"),
+        (F.col("lo0") + (F.col("bin") + 1) * width / bins).alias("hi"),
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("n"),
+    )
+
+
 def key_distribution(df: DataFrame) -> DataFrame:
     """(key, label, n): rows per musical key with its pitch-class name."""
     labels = F.array(*[F.lit(x) for x in KEY_LABELS])

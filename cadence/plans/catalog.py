@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,6 +238,26 @@ def search_tracks_by_artist(spark: SparkSession, base_dir: str, pattern: str = "
     )
 
 
+def search_tracks_by_artist_id(spark: SparkSession, base_dir: str, artist_id: str = "6iC2yGhFgW1FiNVnIoefFk") -> DataFrame:
+    """Current tracks that credit an artist id."""
+    return current_tracks(spark, base_dir).where(F.col("id_artists").contains(artist_id)).select(
+        "id", "name", "artists", "id_artists", "release_date", "popularity"
+    )
+
+
+def song_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks with the song they are a version of: same artists, same title up to the first ' - '.
+
+    Versions are counted per song before the songs meet their tracks again, so
+    no song's tracks are gathered in one place.
+    """
+    title = F.translate(F.trim(F.substring_index("name", " - ", 1)), ascii_uppercase, ascii_lowercase)
+    tracks = current_tracks(spark, base_dir).select("id", title.alias("title"), F.array_sort(F.array_distinct(parse_list_text("id_artists"))).alias("by"))
+    tracks = tracks.where(F.col("title").isNotNull() & (F.size("by") > 0))
+    songs = tracks.groupBy("title", "by").agg(F.min("id").alias("song_id"), F.count(F.lit(1)).alias("n_versions"))
+    return tracks.join(songs, ["title", "by"]).select("id", "song_id", "n_versions")
+
+
 def lineup_track_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Track ids grouped under their exact artist line-up.
 
@@ -320,6 +342,16 @@ SELECT id, name FROM current_tracks ORDER BY md5('42:' || id), id LIMIT 50"""
 SEARCH_TRACKS_BY_ARTIST_SQL = f"""WITH {q.CURRENT_TRACKS}
 SELECT id, name, artists FROM current_tracks WHERE regexp_matches(artists, 'Lumbre del')"""
 
+SEARCH_TRACKS_BY_ARTIST_ID_SQL = f"""WITH {q.CURRENT_TRACKS}
+SELECT id, name, artists, id_artists, release_date, popularity
+FROM current_tracks WHERE contains(id_artists, '6iC2yGhFgW1FiNVnIoefFk')"""
+
+SONG_VERSIONS_SQL = f"""WITH {q.CURRENT_TRACKS},
+t AS (SELECT id, translate(trim(string_split(name, ' - ')[1], ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS title,
+  list_sort(list_distinct({q.elements('id_artists')})) AS ids FROM current_tracks WHERE name IS NOT NULL)
+SELECT id, min(id) OVER s AS song_id, count(*) OVER s AS n_versions
+FROM t WHERE len(ids) > 0 WINDOW s AS (PARTITION BY title, ids)"""
+
 LINEUP_TRACK_GROUPS_SQL = f"""WITH {q.CURRENT_TRACKS}
 SELECT {q.parse_list('artists')} AS artists, list_sort(list(id)) AS track_ids, count(*)::BIGINT AS n
 FROM current_tracks WHERE {q.parse_list('artists')} IS NOT NULL GROUP BY 1"""

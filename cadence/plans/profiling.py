@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import release_date_format
 from cadence.operators import profiling as p
-from cadence.schemas import KEY_LABELS, RAW_ARTISTS, RAW_TRACKS
+from cadence.schemas import FEATURES, KEY_LABELS, RAW_ARTISTS, RAW_TRACKS
 from cadence.sources import tables
 
 
@@ -52,6 +52,11 @@ def popularity_histogram(spark: SparkSession, base_dir: str, bins: int = 50) ->
     return p.histogram(tables.raw_tracks(spark, base_dir), "popularity", bins)
 
 
+def feature_histograms(spark: SparkSession, base_dir: str, bins: int = 50) -> DataFrame:
+    """Histograms of all seven audio features, each over its own range."""
+    return p.histograms(tables.raw_tracks(spark, base_dir), list(FEATURES), bins)
+
+
 def key_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.key_distribution(tables.raw_tracks(spark, base_dir))
 
@@ -108,6 +113,7 @@ POPULARITY_CLASSES_SQL = """SELECT popularity >= 50 AS is_popular, count(*)::BIG
 WHERE popularity IS NOT NULL GROUP BY 1"""
 VALENCE_HISTOGRAM_SQL = _hist_sql("valence")
 POPULARITY_HISTOGRAM_SQL = _hist_sql("popularity")
+FEATURE_HISTOGRAMS_SQL = "\nUNION ALL ".join(f"SELECT '{c}' AS feature, * FROM ({_hist_sql(c)})" for c in FEATURES)
 KEY_DISTRIBUTION_SQL = f"""SELECT key, CASE WHEN key BETWEEN 0 AND 11
   THEN ({"[" + ", ".join(f"'{x}'" for x in KEY_LABELS) + "]"})[key + 1] END AS label,
   count(*)::BIGINT AS n FROM raw_tracks WHERE key IS NOT NULL GROUP BY key"""
