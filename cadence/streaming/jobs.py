@@ -14,9 +14,9 @@ Per-key state (newest row per id, seen (day, id) pairs, each track's current
 credit list) lives in Spark's state store, so each micro-batch costs what it
 touches rather than the size of the tables it maintains.
 
-Repeated deliveries are identical rows with the same ``ingested_at``, and the
-stream arrives in ``ingested_at`` order, so a watermark on ``ingested_at``
-lets the state store forget a delivered row once no copy of it can follow.
+Repeated deliveries are identical rows with the same ``ingested_at``. The state
+store remembers every delivered snapshot's key, so no row is lost however late
+it comes; where arrival order is certain, ``arrival_slack`` lets it forget.
 """
 
 from __future__ import annotations
@@ -29,10 +29,6 @@ from cadence.operators.snapshots import latest
 from cadence.schemas import RAW_TRACKS
 from cadence.sources import versioned
 
-# How far behind the newest arrival a delivery may come and still be
-# deduplicated; the stream arrives in ingested_at order, so this only has to
-# cover rows of one moment split across micro-batches.
-ARRIVAL_SLACK = "1 day"
 PAIR_SCHEMA = "artist string, artist2 string, num_collabs bigint"
 
 
@@ -44,11 +40,16 @@ def snapshot_stream(spark: SparkSession, source: str, schema=RAW_TRACKS, max_fil
     return reader.parquet(source)
 
 
-def distinct_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a snapshot, with state bounded by the watermark."""
-    return stream.withWatermark("ingested_at", ARRIVAL_SLACK).dropDuplicates(
-        ["id", "exported_at", "ingested_at"]
-    )
+def distinct_deliveries(stream: DataFrame, arrival_slack: str | None = None) -> DataFrame:
+    """Drop repeated deliveries of a snapshot.
+
+    With ``arrival_slack``, such as ``"1 day"``, keys older than the newest
+    arrival by more than that leave the state; rows that come later still are
+    dropped.
+    """
+    if arrival_slack:
+        stream = stream.withWatermark("ingested_at", arrival_slack)
+    return stream.dropDuplicates(["id", "exported_at", "ingested_at"])
 
 
 def _run(writer, checkpoint: str, once: bool = True):
@@ -57,9 +58,9 @@ def _run(writer, checkpoint: str, once: bool = True):
     return writer
 
 
-def land_tracks(stream: DataFrame, table_dir: str, checkpoint: str, once: bool = True):
+def land_tracks(stream: DataFrame, table_dir: str, checkpoint: str, once: bool = True, arrival_slack: str | None = None):
     """Append each distinct delivered snapshot once to a raw Parquet table."""
-    w = _run(distinct_deliveries(stream).writeStream.format("parquet").outputMode("append"), checkpoint, once)
+    w = _run(distinct_deliveries(stream, arrival_slack).writeStream.format("parquet").outputMode("append"), checkpoint, once)
     return w.start(table_dir)
 
 
@@ -142,7 +143,7 @@ def daily_counts(stream: DataFrame, out_dir: str, checkpoint: str, once: bool =
     """Per export day (UTC): distinct snapshots and distinct track ids, kept current.
 
     Two stateful aggregations in update mode: distinct snapshots per day
-    (deduplicated under the arrival watermark) and distinct (day, id) pairs.
+    (repeated deliveries dropped) and distinct (day, id) pairs.
     Each emits the new totals of the days a batch touched, which replace those
     days in a small versioned table.
 

@@ -101,3 +101,11 @@ def test_compaction_keeps_the_catalog_and_shortens_reads(spark, tmp_path):
 
     assert _sorted(after) == _sorted(latest(truth))
     assert len(versioned.committed_parts(spark, log)) == 2
+
+
+def test_rows_far_out_of_arrival_order_are_kept(spark, tmp_path):
+    src = str(tmp_path / "src")
+    # Made-up arrivals: the second file's row was ingested four days before the first's.
+    _land(spark, src, [[_snap("t1", "['A']", "['a']", 1, 6)], [_snap("t2", "['B']", "['b']", 1, 2)], [_snap("t3", "['B']", "['b']", 1, 3)]])
+    landed = streams.stream_track_ingest(spark, src, str(tmp_path / "work"), max_files=1)
+    assert sorted(r.id for r in landed.select("id").collect()) == ["t1", "t2", "t3"]
