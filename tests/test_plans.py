@@ -18,14 +18,14 @@ from cadence.plans import (
 PLANNED = [
     (collaboration, ["solo_songs", "collab_songs", "collab_pairs", "collab_pairs_by_id", "collab_degree",
                      "collab_partner_counts", "collab_song_counts", "count_solo_tracks",
-                     "artist_top_partners", "genre_collab_matrix"]),
+                     "artist_top_partners", "artist_collab_profiles", "genre_collab_matrix"]),
     (similarity, ["mean_popularity", "artists_vs_mean", "similar_tracks", "score_track_pairs",
                   "artist_sound_profiles", "genre_artist_profiles", "nearest_tracks_for_seeds"]),
     (profiling, ["table_profile_tracks", "missing_patterns_tracks", "followers_value_counts",
-                 "valence_histogram", "key_distribution", "release_date_formats"]),
+                 "valence_histogram", "feature_histograms", "key_distribution", "release_date_formats"]),
     (quality, ["dedupe_track_rows", "orphan_credits", "artist_name_conflicts", "shared_titles",
                "rating_key_conflicts"]),
-    (catalog, ["head_tracks", "sample_tracks", "search_tracks_by_artist", "lineup_track_groups",
+    (catalog, ["head_tracks", "sample_tracks", "search_tracks_by_artist", "song_versions", "lineup_track_groups",
                "aligned_credits", "credits_with_artists", "artists_with_followers", "scan_pair_exports"]),
     (summaries, ["artist_catalog_summary", "genre_sound_profiles", "release_year_trends",
                  "top_tracks_per_artist", "genre_popularity"]),
