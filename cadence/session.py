@@ -95,6 +95,20 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table of its own in the shared folder and read back.
+
+    For the smaller side of a join whose key can be hot. Spark knows a stored
+    table's size, so it broadcasts a small one; a large one it shuffles for
+    the join alone, which adaptive execution may then split at hot keys. A
+    side that comes straight from a window or an aggregation keeps that
+    partitioning and can't be split.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"

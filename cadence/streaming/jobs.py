@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.dates import utc_day
+from cadence.functions.lists import list_elements
+from cadence.operators.credits import ordered_pairs_in_list
 from cadence.operators.snapshots import latest
 from cadence.schemas import RAW_TRACKS
+from cadence.session import stored
 from cadence.sources import versioned
 
-PAIR_SCHEMA = "artist string, artist2 string, num_collabs bigint"
-
 
 def snapshot_stream(spark: SparkSession, source: str, schema=RAW_TRACKS, max_files: int | None = None) -> DataFrame:
     """Snapshot files arriving under ``source``, read with the declared schema."""
@@ -195,71 +196,65 @@ def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return snaps.join(ids, "day").select("day", "n_snapshots", "n_tracks")
 
 
-CHANGE_SCHEMA = "id string, sign int, ids string"
-LIST_STATE_SCHEMA = "exported_at timestamp, ids string"
+LIST_SCHEMA = "id string, exported_at timestamp, ids string"
+DELTA_SCHEMA = "artist string, artist2 string, n bigint"
 
 
-def _newest_list_changes(key, frames, state):
-    """Per track: when a newer snapshot arrives, retract the old list and add the new one.
+def _pair_deltas(changed: DataFrame, logged: DataFrame) -> DataFrame:
+    """What newer credit lists add to the pair counts, less what the logged lists they replace gave."""
+    touched = logged.join(changed.select(F.col("id").alias("touched")), F.col("id") == F.col("touched"), "left_semi")
+    old = latest(touched).select(F.col("id").alias("old_id"), F.col("exported_at").alias("old_at"), F.col("ids").alias("old_ids"))
+    newer = changed.join(old, F.col("id") == F.col("old_id"), "left").where(F.col("old_at").isNull() | (F.col("exported_at") > F.col("old_at")))
 
-    Lists travel as their raw text; they are parsed and paired natively
-    after this step.
-    """
-    import pandas as pd
-
-    frames = list(frames)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    at = rows["exported_at"]
-    i = int(at.values.argmax()) if len(rows) > 1 else 0
-    new_at = at.iloc[i]
-    if state.exists:
-        old_at, old_ids = state.get
-        if not new_at > pd.Timestamp(old_at):
-            return
-    ids = rows["ids"].iloc[i]
-    out = {"id": [key[0]], "sign": [1], "ids": [ids]}
-    if state.exists:
-        out["id"].append(key[0])
-        out["sign"].append(-1)
-        out["ids"].append(old_ids)
-    state.update((new_at.to_pydatetime(), ids))
-    yield pd.DataFrame(out)
+    def signed(text: str, sign: int) -> F.Column:
+        return F.transform(ordered_pairs_in_list(list_elements(text)), lambda p: F.struct(p.artist.alias("artist"), p.artist2.alias("artist2"), F.lit(sign).alias("n")))
+
+    pairs = newer.select(F.explode(F.concat(signed("ids", 1), signed("old_ids", -1))).alias("p")).select("p.*")
+    return pairs.groupBy("artist", "artist2").agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
 
 def pair_count_stream(stream: DataFrame, out_dir: str, checkpoint: str, once: bool = True):
-    """Artist-id pair counts over each track's newest snapshot, as a log of signed deltas.
-
-    ``applyInPandasWithState`` keeps, per track id, the newest export time and
-    credit list seen so far. A newer snapshot emits its list with sign +1 and
-    the replaced list with -1; older or repeated snapshots emit nothing. The
-    lists travel as text and are parsed and paired by native expressions
-    after that step, and the signed pair rows go to a Parquet file sink
-    (exactly-once appends). Pair counts are the sums of the log per pair (``read_pair_counts``),
-    so a batch costs what it touches.
+    """Artist-id pair counts over each track's newest snapshot, as a log of signed changes.
+
+    The state store keeps each track's newest credit list. A batch compares
+    the lists it touched with those logged before it and logs by how much each
+    pair's count changes, then the lists. A batch's changes are logged before
+    its lists, and a part that exists isn't written again, so a batch replayed
+    after a failure counts once. Pair counts are the sums of the log
+    (``read_pair_counts``); ``compact_pair_counts`` keeps both logs short.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    newest = (
+        stream.groupBy("id")
+        .agg(F.max_by(F.struct("exported_at", F.col("id_artists").alias("ids")), F.col("exported_at")).alias("row"))
+        .select("id", "row.*")
+    )
+    deltas, lists = f"{out_dir}/pair_deltas", f"{out_dir}/track_lists"
 
-    from cadence.functions.lists import list_elements
-    from cadence.operators.credits import ordered_pairs_in_list
+    def log(batch: DataFrame, batch_id: int):
+        spark = batch.sparkSession
+        batch = stored(batch, "touched_lists")  # read twice
+        if not versioned.has_batch(spark, deltas, batch_id):
+            logged = versioned.read_log(spark, lists, LIST_SCHEMA)
+            versioned.append_part(_pair_deltas(batch, logged), deltas, f"b{batch_id:012d}")
+        if not versioned.has_batch(spark, lists, batch_id):
+            versioned.append_part(batch, lists, f"b{batch_id:012d}")
 
-    lists = stream.select("id", "exported_at", F.col("id_artists").alias("ids"))
-    changes = lists.groupBy("id").applyInPandasWithState(
-        _newest_list_changes, CHANGE_SCHEMA, LIST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    deltas = changes.select("sign", F.explode(ordered_pairs_in_list(list_elements("ids"))).alias("p")).select(
-        F.col("p.artist").alias("artist"), F.col("p.artist2").alias("artist2"), "sign"
-    )
-    w = _run(deltas.writeStream.format("parquet").outputMode("append"), checkpoint, once)
-    return w.start(f"{out_dir}/pair_deltas")
+    return _run(newest.writeStream.outputMode("update").foreachBatch(log), checkpoint, once).start()
 
 
 def read_pair_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    deltas = spark.read.schema("artist string, artist2 string, sign int").parquet(f"{out_dir}/pair_deltas")
-    return (
-        deltas.groupBy("artist", "artist2")
-        .agg(F.sum("sign").cast("bigint").alias("num_collabs"))
-        .where(F.col("num_collabs") != 0)
-    )
+    changes = versioned.read_log(spark, f"{out_dir}/pair_deltas", DELTA_SCHEMA)
+    return changes.groupBy("artist", "artist2").agg(F.sum("n").alias("num_collabs")).where(F.col("num_collabs") != 0)
+
+
+def compact_pair_counts(spark: SparkSession, out_dir: str) -> None:
+    """Fold the logs of pair counts and credit lists into one part each; safe beside the stream."""
+    compact_upserts(spark, f"{out_dir}/track_lists", LIST_SCHEMA)
+    deltas = f"{out_dir}/pair_deltas"
+    upto = versioned.last_batch(spark, deltas)
+    if upto is not None:
+        covered = spark.read.schema(DELTA_SCHEMA).parquet(*versioned.committed_parts(spark, deltas))
+        versioned.append_part(covered.groupBy("artist", "artist2").agg(F.sum("n").alias("n")), deltas, f"c{upto:012d}")
 
 
 def await_all(queries) -> None:

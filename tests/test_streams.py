@@ -109,3 +109,23 @@ def test_rows_far_out_of_arrival_order_are_kept(spark, tmp_path):
     _land(spark, src, [[_snap("t1", "['A']", "['a']", 1, 6)], [_snap("t2", "['B']", "['b']", 1, 2)], [_snap("t3", "['B']", "['b']", 1, 3)]])
     landed = streams.stream_track_ingest(spark, src, str(tmp_path / "work"), max_files=1)
     assert sorted(r.id for r in landed.select("id").collect()) == ["t1", "t2", "t3"]
+
+
+def test_pair_counts_survive_a_replayed_batch_and_compaction(spark, tmp_path):
+    from cadence.sources import versioned
+    from cadence.streaming import jobs
+
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    _land(spark, src, ARRIVALS[:3])
+    counts = _sorted(streams.stream_collab_pair_counts(spark, src, work, max_files=1))
+    out = f"{work}/out"
+    # The same batches again, from the start: their parts exist, so nothing is counted twice.
+    stream = jobs.snapshot_stream(spark, f"{src}/raw_tracks.parquet", RAW_TRACKS, 1)
+    jobs.await_all(jobs.pair_count_stream(stream, out, str(tmp_path / "fresh_checkpoint")))
+    assert _sorted(jobs.read_pair_counts(spark, out)) == counts
+    jobs.compact_pair_counts(spark, out)
+    assert len(versioned.committed_parts(spark, f"{out}/pair_deltas")) == 1
+    assert _sorted(jobs.read_pair_counts(spark, out)) == counts
+    _land(spark, src, ARRIVALS[3:] + [[_snap("t2", "['B']", "['b']", 9, 9)]])
+    after = _sorted(streams.stream_collab_pair_counts(spark, src, work, max_files=1))
+    assert after == _sorted(collaboration.collab_pairs_by_id(spark, src)) == [("a", "c", 1), ("c", "d", 2)]
