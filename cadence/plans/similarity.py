@@ -12,7 +12,7 @@ from cadence.operators.similarity import score_pairs, side_by_side
 from cadence.plans import sqltext as q
 from cadence.plans.common import current_artists, current_tracks
 from cadence.schemas import FEATURES
-from cadence.session import checkpointed, run_dir
+from cadence.session import checkpointed, run_dir, stored
 from cadence.sources import tables
 from cadence.sources.sinks import write_tsv
 
@@ -61,7 +61,10 @@ def candidates(
     side: str = "below",
     explicit: int | None = None,
 ) -> DataFrame:
-    """Credits of qualifying artists side by side with the seed track."""
+    """Credits of qualifying artists side by side with the seed track.
+
+    The artists are stored first, so that the join can split a prolific artist's credits.
+    """
     tracks = current_tracks(spark, base_dir)
     artists = current_artists(spark, base_dir).select("id", "name", "popularity")
     chosen = _qualifying(artists, side, None).select(
@@ -74,7 +77,7 @@ def candidates(
         F.explode(list_elements("id_artists")).alias("artist_id"),
     )
     seed = tracks.where(F.col("id") == F.lit(seed_id)).select("id", *FEATURES)
-    joined = side_by_side(credits.join(chosen, "artist_id"), seed, seed_id)
+    joined = side_by_side(credits.join(stored(chosen, "qualifying_artists"), "artist_id"), seed, seed_id)
     return joined.select(
         "song_name",
         "artist_name",
@@ -140,6 +143,8 @@ def artist_sound_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def genre_artist_profiles(spark: SparkSession, base_dir: str, genre: str | None = None) -> DataFrame:
     """Mean sound of each artist of ``genre``, over the tracks crediting it.
 
+    The means are taken per artist first, so a prolific one meets the genre's artists as one row.
+
     Without a genre the most widespread one among current artists is used
     (ties by genre text), so the job always has a populated genre to report.
     """
@@ -164,9 +169,10 @@ def genre_artist_profiles(spark: SparkSession, base_dir: str, genre: str | None
         "instrumentalness",
         "liveness",
     )
-    return credits.join(chosen, "id").groupBy("id").agg(
+    means = credits.groupBy("id").agg(
         *[F.avg(c).alias("avg_" + c) for c in ("danceability", "energy", "instrumentalness", "liveness")]
     )
+    return means.join(chosen, "id")
 
 
 _FEAT = ", ".join(FEATURES)

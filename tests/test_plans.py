@@ -28,7 +28,7 @@ PLANNED = [
     (catalog, ["head_tracks", "sample_tracks", "search_tracks_by_artist", "song_versions", "lineup_track_groups",
                "aligned_credits", "credits_with_artists", "artists_with_followers", "scan_pair_exports"]),
     (summaries, ["artist_catalog_summary", "genre_sound_profiles", "release_year_trends",
-                 "top_tracks_per_artist", "genre_popularity"]),
+                 "top_tracks_per_artist", "genre_popularity", "genre_history"]),
     (films, ["star_filmography_summary"]),
     (approximate, ["approx_distinct_artists_by_year", "approx_feature_quantiles"]),
 ]
@@ -81,3 +81,31 @@ def test_top_k_per_artist_limits_before_the_shuffle(spark, small, name):
 def test_degree_forms_no_pairs(spark, small):
     plan = _plan(collaboration.collab_degree(spark, small))
     assert "artist2" not in plan
+
+
+@pytest.mark.parametrize("job", [catalog.credits_with_artists, similarity.seed_candidates, similarity.similar_tracks], ids=lambda f: f.__name__)
+def test_joins_split_a_prolific_artist(spark, tmp_path, job):
+    """Made-up catalog: one artist has nearly all credits, and broadcasts are off."""
+    from tests.conftest import track, write_tables
+
+    tracks = [track(f"t{i}", f"song {i}", "['A']", "['a']" if i % 50 else f"['b{i}']") for i in range(4000)]
+    artists = [{"id": a, "name": a, "popularity": p, "exported_at": tracks[0]["exported_at"]} for a, p in [("a", 1), ("z", 99), *((f"b{i}", 1) for i in range(0, 4000, 50))]]
+    base = write_tables(spark, tmp_path, raw_tracks=tracks, raw_artists=artists)
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        df = similarity.candidates(spark, base, "t0") if job is similarity.seed_candidates else job(spark, base)
+        df.collect()
+        assert "skew=true" in _plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
