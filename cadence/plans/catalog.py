@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence.functions.dates import release_day
 from cadence.functions.delimited import empty_to_null, to_double, whole_double_to_int
@@ -14,8 +15,8 @@ from cadence.operators.credits import aligned_credits as zip_credits
 from cadence.operators.credits import credit_positions
 from cadence.plans import sqltext as q
 from cadence.plans.common import current_artists, current_tracks
-from cadence.schemas import FEATURES, RAW_TRACKS, TRACK_COLUMNS, TRACK_PAIRS
-from cadence.session import run_dir
+from cadence.schemas import ARTIST_COLUMNS, FEATURES, RAW_TRACKS, TRACK_COLUMNS, TRACK_PAIRS
+from cadence.session import run_dir, stored
 from cadence.sources import exports, tables
 
 # Options of the bag export: '_'-delimited, header line, fields holding the
@@ -103,11 +104,13 @@ def export_bag_catalog(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.schema(schema).options(**read_opts).csv(out)
 
 
-def read_bag_export(spark: SparkSession, path: str) -> DataFrame:
-    """Typed track rows from '_'-delimited bag files such as ``export_bag_catalog`` writes."""
+def read_bag_export(spark: SparkSession, path: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed track rows from '_'-delimited bag files such as ``export_bag_catalog`` writes; bad lines quarantined."""
     from cadence.sources.files import read_delimited
 
-    return read_delimited(spark, path, exports.TRACK_EXPORT_TYPES, "_")
+    rows, bad = read_delimited(spark, path, exports.TRACK_EXPORT_TYPES, "_")
+    bad.write.mode("errorifexists").parquet(quarantine_dir or run_dir(spark, "bag_quarantine"))
+    return rows
 
 
 def _scan(spark, base_dir, prefix, columns, quarantine_dir, name):
@@ -128,6 +131,26 @@ def scan_artist_exports(spark: SparkSession, base_dir: str, quarantine_dir: str
     return _scan(spark, base_dir, "artists_t_", exports.ARTIST_EXPORT_TYPES, quarantine_dir, "artist_export_quarantine")
 
 
+def scan_untyped_exports(
+    spark: SparkSession, base_dir: str, artists_dir: str | None = None, quarantine_dir: str | None = None
+) -> DataFrame:
+    """Track export lines by column name only, every value kept as the text delivered.
+
+    Artist lines are stored the same way as a table in ``artists_dir``, and
+    lines of either kind with a wrong number of fields in ``quarantine_dir``.
+    """
+    lines = tables.export_lines(spark, base_dir)
+
+    def as_text(prefix, columns):
+        return exports.scan_typed(exports.lines_of(lines, prefix), [(n, T.StringType()) for n, _ in columns], "_")
+
+    tracks, bad_tracks = as_text("tracks_t_", TRACK_COLUMNS)
+    artists, bad_artists = as_text("artists_t_", ARTIST_COLUMNS)
+    artists.write.mode("errorifexists").parquet(artists_dir or run_dir(spark, "untyped_artists"))
+    bad_tracks.union(bad_artists).write.mode("errorifexists").parquet(quarantine_dir or run_dir(spark, "untyped_quarantine"))
+    return tracks
+
+
 def scan_pair_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows of the ';'-delimited pair files, named by their header and typed by their values.
 
@@ -279,12 +302,15 @@ def aligned_credits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def credits_with_artists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every credit with its current artist's name, followers and popularity, if known."""
+    """Every credit with its current artist's name, followers and popularity, if known.
+
+    The artists are stored first, so that the join can split a prolific artist's credits.
+    """
     credits = credit_positions(current_tracks(spark, base_dir).select("id", "id_artists"))
     artists = current_artists(spark, base_dir).select(
         F.col("id").alias("id_artist"), "name", "followers", "popularity"
     )
-    return credits.join(artists, "id_artist", "left").select(
+    return credits.join(stored(artists, "current_artists"), "id_artist", "left").select(
         "track_id", "position", "id_artist", "name", "followers", "popularity"
     )
 
@@ -381,8 +407,6 @@ def _fields_sql(sep: str) -> str:
 
 
 def _typed_sql(expr: str, kind) -> str:
-    from pyspark.sql import types as T
-
     if kind == "bag":
         return (
             f"(CASE WHEN regexp_full_match(nullif({expr}, ''), '\\{{\\(.*\\)\\}}', 's') THEN "
@@ -410,6 +434,7 @@ SELECT file, line_no, {sel} FROM s WHERE len(fields) = {len(columns)}"""
 
 SCAN_TRACK_EXPORTS_SQL = _scan_sql("tracks_t_", exports.TRACK_EXPORT_TYPES)
 SCAN_ARTIST_EXPORTS_SQL = _scan_sql("artists_t_", exports.ARTIST_EXPORT_TYPES)
+SCAN_UNTYPED_EXPORTS_SQL = _scan_sql("tracks_t_", [(n, T.StringType()) for n, _ in TRACK_COLUMNS])
 
 SCAN_PAIR_EXPORTS_SQL = f"""WITH s AS (SELECT file, line_no, {_fields_sql(';')} AS fields FROM export_lines
   WHERE starts_with(file, 'pairs_') AND line_no > 1 AND line <> '')

@@ -238,3 +238,45 @@ t AS (SELECT CASE WHEN regexp_full_match(left(release_date, 4), '[0-9]{{4}}') AN
 SELECT year, count(*)::BIGINT AS n_tracks, count(*) FILTER (WHERE n_distinct >= 2)::BIGINT AS n_collab_tracks,
        avg((n_distinct >= 2)::INTEGER::DOUBLE) AS collab_share, avg(n_credits) AS avg_credits
 FROM t WHERE year IS NOT NULL GROUP BY year"""
+
+
+def genre_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per release decade and genre: tracks, their share of the decade's tracks with genres, mean popularity.
+
+    Tracks are first counted per decade and set of artists, since equal sets
+    have equal genres: a prolific artist's solo tracks meet the genre table as
+    one row per decade.
+    """
+    decade = (F.floor(release_year("release_date") / F.lit(10)) * 10).cast("int")
+    tracks = current_tracks(spark, base_dir).select(
+        decade.alias("decade"), F.array_sort(F.array_distinct(list_elements("id_artists"))).alias("ids"), "popularity"
+    )
+    lineups = (
+        tracks.where(F.col("decade").isNotNull() & (F.size("ids") > 0))
+        .groupBy("decade", "ids")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("popularity").alias("s"), F.count("popularity").alias("c"))
+    )
+    genres = current_artists(spark, base_dir).select("id", F.array_distinct(list_elements("genres")).alias("genres"))
+    members = lineups.select("*", F.explode("ids").alias("id")).join(genres.where(F.size("genres") > 0), "id")
+    known = members.groupBy("decade", "ids", "n", "s", "c").agg(
+        F.array_distinct(F.flatten(F.collect_list("genres"))).alias("genres")
+    )
+    # The null beside a line-up's genres counts the decade's tracks that have any.
+    each = known.select("decade", "n", "s", "c", F.explode(F.array_append("genres", F.lit(None).cast("string"))).alias("genre"))
+    counts = each.groupBy("decade", "genre").agg(F.sum("n").alias("n_tracks"), F.sum("s").alias("s"), F.sum("c").alias("c"))
+    total = F.max(F.when(F.col("genre").isNull(), F.col("n_tracks"))).over(Window.partitionBy("decade"))
+    return (
+        counts.withColumn("total", total)
+        .where(F.col("genre").isNotNull())
+        .select("decade", "genre", "n_tracks", (F.col("n_tracks") / F.col("total")).alias("share"), F.try_divide("s", "c").alias("avg_popularity"))
+    )
+
+
+GENRE_HISTORY_SQL = f"""WITH {q.CURRENT_TRACKS}, {q.CURRENT_ARTISTS},
+t AS (SELECT id, popularity, (left(release_date, 4)::INTEGER // 10 * 10)::INTEGER AS decade, unnest({q.elements('id_artists')}) AS artist_id
+  FROM current_tracks WHERE regexp_full_match(left(release_date, 4), '[0-9]{{4}}') AND left(release_date, 4) <> '0000'),
+a AS (SELECT id AS artist_id, unnest({q.elements('genres')}) AS genre FROM current_artists),
+g AS (SELECT DISTINCT t.id, decade, popularity, genre FROM t JOIN a USING (artist_id)),
+d AS (SELECT decade, count(DISTINCT id) AS total FROM g GROUP BY decade)
+SELECT decade, genre, count(*)::BIGINT AS n_tracks, count(*) / any_value(total) AS share, avg(popularity) AS avg_popularity
+FROM g JOIN d USING (decade) GROUP BY decade, genre"""

@@ -24,20 +24,27 @@ TEXT_OPTIONS = {
 }
 
 
-def read_delimited(spark: SparkSession, path: str, columns, sep: str = "_", header: bool = True) -> DataFrame:
-    """Typed rows of delimited files under ``path``, columns bound by position.
+def read_delimited(spark: SparkSession, path: str, columns, sep: str = "_", header: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) of delimited files under ``path``, columns bound by position.
 
     ``columns`` is a sequence of (name, kind) where kind is a Spark type or
-    ``"bag"``. Lines with the wrong number of fields are dropped by the
-    reader's DROPMALFORMED mode.
+    ``"bag"``. Lines with a wrong number of fields are returned in
+    ``quarantine`` as (file, line, first_value).
     """
     text_schema = ", ".join(f"`{n}` string" for n, _ in columns)
     raw = (
-        spark.read.schema(text_schema)
-        .options(**TEXT_OPTIONS, sep=sep, header=str(header).lower(), mode="DROPMALFORMED")
+        spark.read.schema(f"{text_schema}, _line string")
+        .options(**TEXT_OPTIONS, sep=sep, header=str(header).lower(), mode="PERMISSIVE", columnNameOfCorruptRecord="_line")
         .csv(path)
     )
-    return raw.select(*[typed_value(F.col(n), kind).alias(n) for n, kind in columns])
+    # Spark reads a bad line's text only beside another column of the file, so each filter names one.
+    first = F.col(columns[0][0])
+    named = F.length(F.coalesce(first, F.lit(""))) >= 0
+    rows = raw.where(F.col("_line").isNull() & named).select(*[typed_value(F.col(n), kind).alias(n) for n, kind in columns])
+    bad = raw.where(F.col("_line").isNotNull() & named).select(
+        F.input_file_name().alias("file"), F.col("_line").alias("line"), first.alias("first_value")
+    )
+    return rows, bad
 
 
 def convert_delimited_files(spark: SparkSession, src: str, dst: str, src_sep: str = ";", dst_sep: str = "_", header: bool = True) -> DataFrame:
