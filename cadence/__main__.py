@@ -20,6 +20,7 @@ MODULES = (
     "approximate",
     "catalog",
     "collaboration",
+    "deliveries",
     "films",
     "graph",
     "models",
