@@ -5,12 +5,18 @@ is the smallest hash among its groups of ``GROUP`` words; equal windows have
 equal minimisers. Consecutive windows that share one travel as a single packed
 string to the minimiser's bucket, where equal windows meet and all but the
 earliest are marked. A word goes if a marked window covers it.
+
+A frequent phrase can be the minimiser of very many different windows. Such
+minimisers are found first; their windows travel one by one, each to a bucket
+of its own, so no task holds all that share the phrase.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +26,20 @@ WINDOW = 20
 GROUP = 3
 #: Packed strings that a task remembers, so that copies it meets again are settled at once.
 REMEMBERED = 200_000
+#: Runs of windows from which a minimiser's windows are dealt out one by one.
+BUCKET_ROWS = 50_000
+#: One run in so many is counted to find these minimisers; the count decides where windows meet, not whether.
+COUNTED = 16
 
 _PACKED = pa.schema([("bucket", pa.int64()), ("packed", pa.binary()), ("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
 _MARKED = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
 
-def super_kmers(texts: list[bytes]):
+def super_kmers(texts: list[bytes], pack: bool = True):
     """(minimiser, text number, first word, windows, packed bytes) of each run of windows.
 
-    The number of windows is negative if some of them may be equal.
+    The number of windows is negative if some of them may be equal. Without
+    ``pack`` only the minimisers are given.
     """
     data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
     starts, ends, h = words_of(data)
@@ -51,6 +62,9 @@ def super_kmers(texts: list[bytes]):
     at = np.flatnonzero(new)
     count = np.diff(np.append(at, len(whole)))
     first = whole[at]
+    if not pack:
+        yield low[first].view(np.int64)
+        return
     # A run can hold equal windows itself only if its minimiser occurs in it twice.
     wide = count + span - 1
     begins = np.cumsum(wide) - wide
@@ -62,29 +76,95 @@ def super_kmers(texts: list[bytes]):
     yield low[first].view(np.int64), text[first], first - first_word[text[first]], np.where(twice, -count, count), packed
 
 
-def _pack(batches):
-    """Rows for the buckets; a string that came earlier in this task goes without its bytes."""
-    seen: dict[bytes, tuple[int, int]] = {}
+def _count(batches):
+    """The minimisers of a random share of the runs."""
+    random = np.random.default_rng(1)
     for b in batches:
-        for ids, texts in text_blocks(b.column(0).to_pylist(), (t.as_py() for t in b.column(1))):
-            for bucket, text, first, count, packed in super_kmers(texts):
-                doc = np.array(ids, dtype=np.int64)[text]
-                if len(seen) > REMEMBERED:
-                    seen.clear()
-                for i, (s, place) in enumerate(zip(packed, zip(doc.tolist(), first.tolist()))):
-                    before = seen.get(s)
-                    if before is not None and before < place:
-                        packed[i] = None
-                    else:
-                        seen[s] = place
-                columns = (bucket, packed, doc, first, count)
-                yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _PACKED)], schema=_PACKED)
+        for _, texts in text_blocks(b.column(0).to_pylist(), (t.as_py() for t in b.column(1))):
+            for bucket in super_kmers(texts, pack=False):
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[random.random(len(bucket)) * COUNTED < 1])], names=["bucket"])
+
+
+def frequent_minimisers(rows: DataFrame) -> np.ndarray:
+    """The minimisers of about ``BUCKET_ROWS`` runs or more, in order."""
+    counts = rows.mapInArrow(_count, "bucket long").groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    return np.sort(counts.where(F.col("n") * COUNTED >= BUCKET_ROWS).select("bucket").toArrow().column("bucket").to_numpy())
+
+
+def _pack(shared):
+    """Rows for the buckets.
+
+    A string that came earlier in this task goes without its bytes; it is
+    settled and needs no certain bucket. A window that travels alone has 0 as
+    its number of windows.
+    """
+
+    def run(batches):
+        frequent = shared.value
+        seen: dict[bytes, tuple[int, int]] = {}
+        for b in batches:
+            for ids, texts in text_blocks(b.column(0).to_pylist(), (t.as_py() for t in b.column(1))):
+                for bucket, text, first, count, packed in super_kmers(texts):
+                    doc = np.array(ids, dtype=np.int64)[text]
+                    if len(seen) > REMEMBERED:
+                        seen.clear()
+                    for i, (s, place) in enumerate(zip(packed, zip(doc.tolist(), first.tolist()))):
+                        before = seen.get(s)
+                        if before is not None and before < place:
+                            packed[i] = None
+                        else:
+                            seen[s] = place
+                    settled = np.array([s is None for s in packed])
+                    bucket = np.where(settled, mix(doc.view(np.uint64) * np.uint64(31) + first.astype(np.uint64)).view(np.int64), bucket)
+                    alone = np.isin(bucket, frequent) & ~settled if len(frequent) else np.zeros(len(bucket), dtype=bool)
+                    if alone.any():
+                        at = np.flatnonzero(alone)
+                        yield _packed(*_windows([packed[i] for i in at], doc[at].tolist(), first[at].tolist()))
+                        at = np.flatnonzero(~alone)
+                        bucket, packed, doc, first, count = bucket[at], [packed[i] for i in at], doc[at], first[at], count[at]
+                    yield _packed(bucket, packed, doc, first, count)
+
+    return run
+
+
+def _packed(*columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _PACKED)], schema=_PACKED)
+
+
+def _windows(packed: list[bytes], doc: list[int], first: list[int]):
+    """The columns of rows of one window each, whose buckets follow from all their words."""
+    said, docs, starts = [], [], []
+    for p, d, s in zip(packed, doc, first):
+        words = p.split()
+        n = len(words) - WINDOW + 1
+        said += [b" ".join(words[i : i + WINDOW]) for i in range(n)]
+        docs += [d] * n
+        starts += range(s, s + n)
+    bucket = np.array([xxhash.xxh64_intdigest(w) for w in said], dtype=np.uint64).view(np.int64)
+    return bucket, said, docs, starts, np.zeros(len(said), dtype=np.int32)
 
 
 def _mark(batches):
-    """Per bucket, the runs of windows that occur earlier; its rows arrive next to each other."""
-    held = None
+    """Per bucket, the runs of windows that occur earlier; its rows arrive next to each other.
+
+    Equal windows that travel alone arrive in the order of their places, so
+    each is compared with the one before it and none is held.
+    """
+    held, before = None, None
     for b in batches:
+        alone = pc.equal(b.column(4), 0)
+        if pc.any(alone).as_py():
+            some = b.filter(alone)
+            said = some.column(1)
+            again = np.zeros(len(said), dtype=bool)
+            again[0] = said[0].as_py() == before
+            again[1:] = pc.equal(said.slice(1), said.slice(0, len(said) - 1)).to_numpy(zero_copy_only=False)
+            before = said[-1].as_py()
+            doc, start = (some.column(i).filter(pa.array(again)) for i in (2, 3))
+            yield pa.RecordBatch.from_arrays([doc, start, start], schema=_MARKED)
+            b = b.filter(pc.invert(alone))
+        if not len(b):
+            continue
         if held is not None:
             b = pa.concat_batches([held, b])
         key = b.column(0).to_numpy()
@@ -147,10 +227,10 @@ def _mark_bucket(packed: list[bytes], doc: list[int], start: list[int], found: l
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, first, last): runs of windows, by their first word's place, that occur earlier."""
-    packed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _pack, "bucket long, packed binary, doc_id long, start int, windows int"
-    )
-    dealt = packed.repartition("bucket").sortWithinPartitions("bucket")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_minimisers(rows))
+    packed = rows.mapInArrow(_pack(frequent), "bucket long, packed binary, doc_id long, start int, windows int")
+    dealt = packed.repartition("bucket").sortWithinPartitions("bucket", "packed", "doc_id", "start")
     return dealt.mapInArrow(_mark, "doc_id long, first int, last int")
 
 

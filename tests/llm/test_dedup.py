@@ -78,6 +78,34 @@ def test_repeated_passages(spark, odd_texts):
     assert substring_dedup.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_windows_of_a_frequent_phrase_are_dealt_out(spark, monkeypatch):
+    """Made-up texts that share one phrase in many contexts, and some whole passages."""
+    monkeypatch.setattr(substring_dedup, "BUCKET_ROWS", 40)
+    # Of many phrases, the one of the lowest hash is the minimiser wherever it stands.
+    phrase = min((f"p{i} q{i} r{i}" for i in range(20_000)), key=lambda p: _minimiser(p))
+    texts = [f"{prose(1000 + i % 150, 20)} {phrase}{'  ' if i % 2 else ' '}{prose(2000 + i % 170, 20)}" for i in range(300)]
+    rows = frame(spark, texts).select("doc_id", "text")
+    assert _minimiser(phrase) in substring_dedup.frequent_minimisers(rows).view("uint64").tolist()
+    frequent = spark.sparkContext.broadcast(substring_dedup.frequent_minimisers(rows))
+    packed = rows.mapInArrow(substring_dedup._pack(frequent), "bucket long, packed binary, doc_id long, start int, windows int")
+    assert packed.groupBy("bucket").count().agg({"count": "max"}).first()[0] < 40
+    seen, want = set(), {}
+    for i, t in enumerate(texts):
+        words, covered = t.split(), set()
+        for a in range(len(words) - 19):
+            window = tuple(words[a : a + 20])
+            covered |= set(range(a, a + 20)) if window in seen else set()
+            seen.add(window)
+        want[i] = len(covered)
+    assert {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(rows).collect()} == want
+    assert any(want.values())
+
+
+def _minimiser(phrase):
+    h = common.words_of(np.frombuffer(phrase.encode(), dtype=np.uint8))[2]
+    return int(common.mix(h[:1] * np.uint64(0x9E3779B97F4A7C15) + (h[1:2] << np.uint64(1)) + (h[2:] >> np.uint64(1)))[0])
+
+
 def test_similar_lines(spark, odd_texts, monkeypatch):
     line = prose(5, 60).replace("\n", "").split()
     near = [" ".join(line[:k] + ["new"] * (k % 3) + line[k + k % 5 :]) for k in range(1, 40, 3)]
