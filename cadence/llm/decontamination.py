@@ -155,8 +155,9 @@ class Passages:
         for p, b in zip(passage[enough].tolist(), band[enough].tolist()):
             k = int(self.edits[p])
             start = (b - 1) * (k + 1) - PASSAGE - k
-            text = int(np.searchsorted(ends, max(0, min(start + k + PASSAGE // 2, len(c) - 1))))
-            region = c[max(0, start) : start + len(self.text[p]) + 4 * k + 3]
+            # The middle of the passage lies in its text, however short it is; the region ends with that text.
+            text = int(np.searchsorted(ends, max(0, min(start + k + len(self.text[p]) // 2, len(c) - 1))))
+            region = c[max(0, start, int(ends[text - 1]) + 1 if text else 0) : min(start + len(self.text[p]) + 4 * k + 3, int(ends[text]))]
             if (text, p) not in done and (edits := aligned(self.text[p], region, k)) >= 0:
                 done.add((text, p))
                 yield text, self.item[p], edits

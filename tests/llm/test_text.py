@@ -71,6 +71,14 @@ def test_benchmark_leaks(spark, odd_texts):
     assert decontamination.find_leaks(frame(spark, texts), bench.where("false")).count() == 0
 
 
+def test_short_items_belong_to_the_text_that_ends_with_them():
+    for item in ("abcde fghij", "what is the capital of france", "name the longest river on earth and its source"):
+        passages = decontamination.Passages([(7, item)])
+        for texts in ([item, prose(1), prose(2)], [prose(1), f"{prose(3)} {item}", prose(2)], [prose(1), "", item + "?", "x"], [prose(1), prose(2), f"{item} {prose(4)}"]):
+            want = {(i, 7) for i, t in enumerate(texts) if item in t}
+            assert {(text, found) for text, found, _ in passages.find(texts)} == want
+
+
 def test_alignment_counts_edits():
     def code(t):
         return decontamination.plain([t])[0][:-1]
