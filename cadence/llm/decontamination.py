@@ -1,7 +1,7 @@
 """Benchmark decontamination: documents that hold benchmark texts, edits allowed.
 
 Texts are compared as lower-case words with single spaces. Each benchmark item
-is cut into overlapping passages. If a passage of m characters occurs with at
+is cut into overlapping passages of two lengths. If a passage of m characters occurs with at
 most k edits, at least m - q + 1 - k * q of its q-grams survive, all within k
 diagonals of each other (the q-gram lemma). So shared q-grams are counted in
 overlapping bands of diagonals, bands with enough of them are kept, and a
@@ -21,12 +21,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from cadence.llm.common import mix, powers
 
 Q = 10
-#: Characters of a passage; each starts half a passage after the last.
-PASSAGE = 100
+#: Characters of a long and a short passage; each starts half its length after the last one of its kind.
+#: Long ones bear more edits in one place. Every excerpt of EXCERPT characters holds a whole short one.
+PASSAGE, SHORT = 100, 60
+#: Characters from which an exact excerpt of an item is found, wherever it starts.
+EXCERPT = SHORT + SHORT // 2 - 1
 #: Edits per character of a passage.
 ERROR_RATE = 0.08
 #: Characters of benchmark items that are compared in one pass over the documents.
-ITEM_BLOCK = 4_000_000
+ITEM_BLOCK = 2_000_000
 
 _PLAIN = np.full(0x110000, 32, dtype="<u4")
 _FILTER_BITS = 22
@@ -112,8 +115,10 @@ class Passages:
         for item, text in items:
             c, _ = plain([text])
             c = c[: len(c) - 1 - (len(c) > 1 and c[-2] == 32)]
-            for at in range(0, max(1, len(c) - PASSAGE // 2), PASSAGE // 2):
-                part = c[at : at + PASSAGE] if at + PASSAGE <= len(c) else c[max(0, len(c) - PASSAGE) :]
+            # An item that is no longer than a short passage is one passage, not one of each kind.
+            places = [(at, size) for size in (PASSAGE, SHORT)[: 1 + (len(c) > SHORT)] for at in range(0, max(1, len(c) - size // 2), size // 2)]
+            for at, size in places:
+                part = c[at : at + size] if at + size <= len(c) else c[max(0, len(c) - size) :]
                 if len(part) < Q:
                     continue
                 k = min(int(len(part) * ERROR_RATE), (len(part) - Q) // Q)
@@ -166,8 +171,9 @@ class Passages:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, passages, edits): the benchmark items that each document holds.
 
-    ``passages`` counts the item's passages found, ``edits`` the fewest edits
-    of one. Documents without a leak, null and empty texts, and items of fewer
+    An exact excerpt of ``EXCERPT`` characters is enough, from any place of the
+    item. ``passages`` counts the item's passages found, long and short, and
+    ``edits`` is the fewest edits of one. Documents without a leak, null and empty texts, and items of fewer
     than ``Q`` characters give no row; repeated documents and items count as
     one; other columns are ignored. Items are compared with all documents in
     blocks of bounded size, one pass per block.

@@ -79,6 +79,16 @@ def test_short_items_belong_to_the_text_that_ends_with_them():
             assert {(text, found) for text, found, _ in passages.find(texts)} == want
 
 
+def test_excerpts_are_found_wherever_they_start():
+    item = " ".join(prose(300, 70).split())
+    passages, size = decontamination.Passages([(7, item)]), decontamination.EXCERPT
+    assert size < 100
+    # A space at an excerpt's edge is no character of it once the text is compared.
+    starts = [a for a in range(len(item) - size + 1) if item[a] != " " != item[a + size - 1]]
+    texts = [f"{prose(a, 9)} {item[a : a + size]} {prose(a + 900, 9)}" for a in starts]
+    assert {text for text, _, _ in passages.find(texts)} == set(range(len(texts)))
+
+
 def test_alignment_counts_edits():
     def code(t):
         return decontamination.plain([t])[0][:-1]
