@@ -50,14 +50,24 @@ def edits_allowed(word: str) -> int:
 class FuzzyTrie:
     """Finds the term that a word spells, within the edits that the term allows.
 
-    Stems match the start of a word exactly; the first letter must be right.
+    Stems match the start of a word exactly. A misspelling of a word that a
+    stem covers counts as the stem.
     """
 
     def __init__(self, words: dict[str, float], stems: dict[str, float]) -> None:
         self.next: list[dict[str, int]] = [{}]
         self.term: list[tuple[str, float] | None] = [None]
         self.room = [0]  # most edits that a term below the node allows
+        self.allowed = [0]  # edits that the node's own term allows
+        self.swaps: dict[str, tuple[str, float, int]] = {}  # terms with two neighbouring letters swapped
         for w, weight in words.items():
+            stem = next((w[:n] for n in STEM_LETTERS if w[:n] in stems), None)
+            term = (w, weight) if stem is None else (stem + "*", stems[stem])
+            if edits_allowed(w):
+                for i in range(len(w) - 1):
+                    swapped = w[:i] + w[i + 1] + w[i] + w[i + 2 :]
+                    if swapped not in words:
+                        self.swaps[swapped] = max(self.swaps.get(swapped, (*term, 1)), (*term, 1), key=lambda t: (t[1], t[0]))
             node = 0
             for c in w:
                 self.room[node] = max(self.room[node], edits_allowed(w))
@@ -66,15 +76,17 @@ class FuzzyTrie:
                     self.next.append({})
                     self.term.append(None)
                     self.room.append(0)
+                    self.allowed.append(0)
                 node = self.next[node][c]
             self.room[node] = max(self.room[node], edits_allowed(w))
-            self.term[node] = (w, weight)
+            self.term[node], self.allowed[node] = term, edits_allowed(w)
         self.stems = stems
         self.sizes = sorted({len(s) for s in stems})
         self.states: dict[frozenset, int] = {frozenset(): 0}
         self.moves: list[dict[str, int]] = [{}]
         self.members: list[frozenset] = [frozenset()]
         self.accepts: list[tuple[str, float, int] | None] = [None]
+        self.start = self._state({0: 0})
 
     def _state(self, nodes: dict[int, int]) -> int:
         """The number of a set of (node, edits used), missing letters added."""
@@ -91,7 +103,7 @@ class FuzzyTrie:
             self.states[key] = len(self.moves)
             self.moves.append({})
             self.members.append(key)
-            ends = [(used, self.term[n]) for n, used in nodes.items() if self.term[n] and used <= edits_allowed(self.term[n][0])]
+            ends = [(used, self.term[n]) for n, used in nodes.items() if self.term[n] and used <= self.allowed[n]]
             best = min(ends, key=lambda e: (e[0], -e[1][1], e[1][0]), default=None)
             self.accepts.append(best and (*best[1], best[0]))
         return self.states[key]
@@ -113,17 +125,19 @@ class FuzzyTrie:
         for n in self.sizes:
             if (weight := self.stems.get(word[:n])) is not None and len(word) >= n:
                 return word[:n] + "*", weight, 0
-        first = self.next[0].get(word[0]) if word else None
-        if first is None:
-            return None
-        state = self._state({first: 0})
-        for c in word[1:]:
+        state = self.start
+        for c in word:
             to = self.moves[state].get(c)
             state = self._move(state, c) if to is None else to
             if not state:
                 return None
         return self.accepts[state]
 
+    def spelt(self, word: str) -> tuple[str, float, int] | None:
+        """As ``match``, but two swapped neighbouring letters are one edit."""
+        found = self.match(word)
+        return self.swaps.get(word, found) if found is None or found[2] > 1 else found
+
 
 @dataclass
 class Model:
@@ -155,7 +169,7 @@ class Model:
         if len(known) > 400_000:
             known.clear()
         for w in set(words).difference(known):
-            found = self.trie.match(w)
+            found = self.trie.spelt(w)
             known[w] = None if found and found[2] and w in self.innocent else found
         at = [i for i, w in enumerate(words) if known[w]]
         if not at:
@@ -204,7 +218,8 @@ def choose_terms(counts: pd.DataFrame) -> tuple[dict[str, float], dict[str, floa
     """(words, stems) with weights, from candidate terms with their weight and toxic documents ``k``.
 
     A stem is kept if clearly more documents have it than any one word of it;
-    what a kept stem covers is left out.
+    longer stems that it covers are left out, while the words it covers stay,
+    so that their misspellings are known.
     """
     weight, k = dict(zip(counts.term, counts.weight)), dict(zip(counts.term, counts.k))
     most = Counter()
@@ -217,8 +232,7 @@ def choose_terms(counts: pd.DataFrame) -> tuple[dict[str, float], dict[str, floa
         s = t[:-1]
         if k[t] >= 1.5 * most[s] and not any(s[:n] in stems for n in STEM_LETTERS):
             stems[s] = weight[t]
-    words = {t: w for t, w in weight.items() if t[-1] != "*" and not any(t[:n] in stems for n in STEM_LETTERS)}
-    return words, stems
+    return {t: w for t, w in weight.items() if t[-1] != "*"}, stems
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -113,6 +113,29 @@ def test_toxicity_learns_terms_and_misspellings(spark):
     assert toxicity.learn(frame(spark, []), labels.where("false")).score("snarfle") < 0.3
 
 
+def test_misspelt_words_of_a_stem_are_found(spark):
+    # Invented insults with endings, in invented prose.
+    bad = ["blorgs", "blorgish", "blorgers"]
+    texts = [prose(i, 60) + (f" {bad[i // 5 % 3]} " + prose(i + 5000, 20) if i % 5 == 0 else "") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.learn(frame(spark, texts), labels)
+    assert model.stems and all(len(model.hits(w)) == 1 for w in bad)
+    term = model.hits("blorgish")[0][1]
+    assert term.endswith("*")
+    for word in ("blrogs", "bolrgish", "vlorgish", "lorgish", "lborgish", "xblorgers"):
+        assert [(h[1], h[3]) for h in model.hits(word)] == [(term, 1)], word
+        assert model.score(prose(9000, 50) + " " + word) > 0.3
+    innocent = toxicity.Model(model.words, model.stems, frozenset(["vlorgish"]))
+    assert not innocent.hits("vlorgish") and innocent.hits("lorgish")
+
+
+def test_fuzzy_trie_counts_edits_of_the_first_letter():
+    trie = toxicity.FuzzyTrie({"snarfle": 3.0, "wuzz": 3.0}, {})
+    assert {w: (trie.match(w) or (0, 0, None))[2] for w in ("snarfle", "znarfle", "narfle", "asnarfle", "znarfl", "fuzz", "")} == {
+        "snarfle": 0, "znarfle": 1, "narfle": 1, "asnarfle": 1, "znarfl": None, "fuzz": None, "": None,
+    }
+
+
 def test_fuzzy_trie_matches_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
