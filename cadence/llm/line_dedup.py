@@ -250,10 +250,11 @@ def later_matches(docs: DataFrame) -> DataFrame:
 
     Earlier is a smaller doc_id, or an earlier line of the same text; lines
     are judged on the texts as given. Similar sets of words have a Jaccard
-    index of ``SIMILARITY`` at least. Lines without words match nothing.
+    index of ``SIMILARITY`` at least. Lines without words match nothing, and
+    rows without a doc_id, which have no place in the order, are not compared.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).where("doc_id is not null")
 
     def sets(batches):
         for b in batches:
@@ -296,7 +297,8 @@ def later_matches(docs: DataFrame) -> DataFrame:
 def remove_similar_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the later ones of similar lines taken out of ``text``; all columns and rows stay.
 
-    Null texts stay null, and a text may become empty. ``doc_id`` is unique.
+    Null texts stay null, and a text may become empty. ``doc_id`` is unique;
+    rows without one stay as they are.
     """
     gone = later_matches(docs).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line").alias("_gone"))
     kept = F.filter(F.split(F.col("text").cast("string"), "\n"), lambda s, i: ~F.array_contains("_gone", i))

@@ -227,7 +227,7 @@ def _mark_bucket(packed: list[bytes], doc: list[int], start: list[int], found: l
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(doc_id, first, last): runs of windows, by their first word's place, that occur earlier."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).where("doc_id is not null")
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_minimisers(rows))
     packed = rows.mapInArrow(_pack(frequent), "bucket long, packed binary, doc_id long, start int, windows int")
     dealt = packed.repartition("bucket").sortWithinPartitions("bucket", "packed", "doc_id", "start")
@@ -267,6 +267,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Words are split at ASCII white space and unchanged. Null texts have no
     words, texts shorter than a window stay whole, and other columns are
     ignored. ``doc_id`` is unique; rows that repeat one share their marks.
+    Rows without a doc_id have no place in the order: they are not compared
+    and stay whole.
     """
     marks = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(marks, "doc_id", "left")

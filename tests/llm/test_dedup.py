@@ -130,6 +130,15 @@ def test_similar_lines(spark, odd_texts, monkeypatch):
     assert line_dedup.later_matches(frame(spark, [])).count() == 0
 
 
+def test_rows_without_an_id_stay_as_they_are(spark):
+    text = prose(6, 50).replace("\n", "")
+    docs = spark.createDataFrame([(1, text), (None, text), (None, text), (None, None), (2, text)], "doc_id long, text string")
+    cut = substring_dedup.remove_repeats(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in cut) == [(0, 0, 0), (0, 50, 0), (0, 50, 0), (1, 50, 0), (2, 50, 50)]
+    lines = [(r.doc_id, r.text) for r in line_dedup.remove_similar_lines(docs).collect()]
+    assert sorted(lines, key=str) == sorted([(1, text), (None, text), (None, text), (None, None), (2, "")], key=str)
+
+
 def test_embedding_groups(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "SHARD", 60)
     r = np.random.default_rng(5)
