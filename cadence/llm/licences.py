@@ -1,7 +1,9 @@
 """Licence scans: parts of a text against licence templates by Dice coefficient.
 
-A text is compared line by line, paragraph by paragraph, and as a whole, so a
-notice is found alone or inside a larger text. Both sides are normalised to
+A text is compared line by line, paragraph by paragraph, and as a whole. For
+notices inside anything longer, windows of each template's length are compared
+too: one wherever a word that a match can't do without would put the notice,
+across line and paragraph breaks. Both sides are normalised to
 lower-case words; the coefficient is twice the number of shared word pairs
 over the number of word pairs of both. A part that is much shorter or longer
 than every template, or has none of the words that a match can't do without,
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Least Dice coefficient of a match.
@@ -46,7 +48,11 @@ def words(text: Column) -> Column:
 
 def word_pairs(text: Column) -> Column:
     """The distinct pairs of neighbouring words."""
-    w = words(text)
+    return pairs_of(words(text))
+
+
+def pairs_of(w: Column) -> Column:
+    """The distinct pairs of neighbours in a list of words."""
     zipped = F.arrays_zip(w.alias("a"), F.slice(w, F.lit(2), F.greatest(F.size(w), F.lit(1))).alias("b"))
     return F.array_distinct(F.transform(F.filter(zipped, lambda z: z["b"].isNotNull()), lambda z: F.concat_ws(" ", z["a"], z["b"])))
 
@@ -63,7 +69,7 @@ def anchor_words(notice: str, threshold: float) -> set[str]:
     The longest words are taken until a text without any of them would lack
     more pairs than the threshold allows.
     """
-    said = [w for w in re.split(r"[\W_]+", notice.lower()) if w]
+    said = _said(notice)
     pairs = set(zip(said, said[1:]))
     spare, lost, anchors = len(pairs) * (1 - threshold / (2 - threshold)), set(), set()
     for w in sorted(set(said), key=lambda w: (-len(w), w)):
@@ -80,12 +86,44 @@ def _any_of(words: set[str]) -> str:
     return r"(?<![\p{L}\p{N}])(?:" + "|".join(f"{c}(?:{'|'.join(rest)})" for c, rest in by_letter.items()) + ")"
 
 
+def _said(notice: str) -> list[str]:
+    return [w for w in re.split(r"[\W_]+", notice.lower()) if w]
+
+
+def _windows(docs: DataFrame, listed: DataFrame, templates, threshold: float) -> DataFrame:
+    """(doc_id, licence, dice) of the notices that windows of ``said`` hold, none overlapping a better one."""
+    places = [(i, w, at, len(said)) for i, (_, t) in enumerate(templates) for said in [_said(t)] for w in anchor_words(t, threshold) for at, x in enumerate(said) if x == w]
+    if not places:
+        return docs.select("doc_id", F.lit("").alias("licence"), F.lit(0.0).alias("dice")).where("false")
+    longest = max(p[3] for p in places)
+    anchors = docs.sparkSession.createDataFrame(places, "template int, word string, offset int, length int").join(listed, "template")
+    w = F.col("words")
+    hits = F.filter(F.transform(w, lambda x, i: F.struct(i.alias("at"), x.alias("word"))), lambda h: h["word"].isin(sorted({p[1] for p in places})))
+    # Each hit takes along the words around it that any template could need.
+    near = F.transform(hits, lambda h: F.struct(h["at"].alias("at"), h["word"].alias("word"), F.slice(w, F.greatest(h["at"] - longest, F.lit(0)) + 1, F.lit(2 * longest)).alias("near")))
+    found = docs.select("doc_id", words(F.col("said")).alias("words")).select("doc_id", F.explode(near).alias("hit")).select("doc_id", "hit.*")
+    start = F.greatest(F.col("at") - F.col("offset"), F.lit(0))
+    window = F.slice("near", start - F.greatest(F.col("at") - longest, F.lit(0)) + 1, F.col("length"))
+    made = found.join(F.broadcast(anchors), "word").select("doc_id", "template", "licence", "pairs", "length", start.alias("start"), pairs_of(window).alias("own"))
+    both = F.size(F.array_intersect("own", "pairs"))
+    scored = made.select("doc_id", "template", "licence", "length", "start", both.alias("both"), (2.0 * both / (F.size("own") + F.size("pairs"))).alias("dice"))
+    # The more a template explains the better: a short notice can be the beginning of a long one.
+    match = F.struct((-F.col("both") * F.col("dice")).alias("order"), "template", "start", (F.col("start") + F.col("length")).alias("end"), "licence", "dice")
+    ranked = scored.where(F.col("dice") >= threshold).groupBy("doc_id").agg(F.array_sort(F.collect_set(match)).alias("all"))
+    apart = F.aggregate(
+        "all", F.slice("all", 1, 0),
+        lambda kept, m: F.when(F.exists(kept, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])), kept).otherwise(F.concat(kept, F.array(m))),
+    )
+    return ranked.select("doc_id", F.explode(apart).alias("m")).select("doc_id", "m.licence", "m.dice")
+
+
 def scan_licences(docs: DataFrame, templates=TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, part, licence, dice): parts of texts that match a template.
 
     ``part`` numbers the lines, then the paragraphs of several lines, then
     the whole text. Each part has its best template, ties going to the first
-    in the list. Null and empty texts match nothing, repeated rows match as
+    in the list. Notices of a licence that windows hold beyond those of the
+    parts follow with a null ``part``. Null and empty texts match nothing, repeated rows match as
     one, and other columns are ignored. ``templates`` are (name, text)
     pairs of a few hundred kilobytes at most; they are broadcast.
     """
@@ -115,7 +153,12 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, threshold: float = THRES
     scored = shared.groupBy("doc_id", "part", "n", "template", "licence", "m").agg(F.count_distinct("pair").alias("both"))
     dice = scored.withColumn("dice", 2.0 * F.col("both") / (F.col("n") + F.col("m"))).where(F.col("dice") >= threshold)
     best = F.max_by(F.struct("licence", "dice"), F.struct("dice", -F.col("template"))).alias("best")
-    return dice.groupBy("doc_id", "part").agg(best).select("doc_id", "part", "best.*")
+    parted = dice.groupBy("doc_id", "part").agg(best).select("doc_id", "part", "best.*")
+    # A licence's n-th notice by parts and its n-th by windows count as one.
+    inside = _windows(docs, listed, templates, threshold).select("doc_id", F.lit(None).cast("int").alias("part"), "licence", "dice")
+    every = parted.union(inside)
+    nth = F.row_number().over(Window.partitionBy("doc_id", "licence", F.col("part").isNull()).orderBy(F.desc("dice"), "part"))
+    return every.withColumn("nth", nth).groupBy("doc_id", "licence", "nth").agg(F.min("part").alias("part"), F.max("dice").alias("dice")).select("doc_id", "part", "licence", "dice")
 
 
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:

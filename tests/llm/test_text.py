@@ -59,6 +59,23 @@ def test_licence_notices(spark, odd_texts):
             assert 2 * len(a & b) < 0.8 * (len(a) + len(b))
 
 
+def test_licence_notices_inside_longer_text(spark):
+    # Known notices in made-up surroundings.
+    mit = licences.TEMPLATES[4][1]
+    for end in ("following conditions:", "portions of the Software."):
+        mit = mit.replace(end, end + "\n\n")
+    texts = [
+        f"{prose(1, 90)}\n\n{mit}\n\n{prose(2, 90)}",
+        "This project is licensed under the MIT License - see the LICENSE file for details.",
+        f"{prose(3, 30)}. Released under the\nMIT License. {prose(4, 30)}",
+        f"{prose(5, 30)} {licences.TEMPLATES[1][1]} {prose(6, 30)} Licensed under CC BY-SA 4.0. {prose(7, 9)}",
+        "Released under the MIT License.",
+        "a license is a document that says what is permitted under the law " + prose(8, 30),
+    ]
+    found = licences.scan_licences(frame(spark, texts))
+    assert sorted((r.doc_id, r.licence) for r in found.collect()) == [(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "Apache-2.0"), (3, "CC-BY-SA-4.0"), (4, "MIT")]
+
+
 def test_benchmark_leaks(spark, odd_texts):
     items = [prose(200 + i, 35) for i in range(8)] + ["tiny", "", None]
     edited = items[3].replace(items[3].split()[4], "changed")
