@@ -76,6 +76,15 @@ def test_licence_notices_inside_longer_text(spark):
     assert sorted((r.doc_id, r.licence) for r in found.collect()) == [(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "Apache-2.0"), (3, "CC-BY-SA-4.0"), (4, "MIT")]
 
 
+def test_licences_of_similar_wording_are_told_apart(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "GPL-2.0-or-later", "GPL-3.0-or-later", "Unlicense", "CC0-1.0", "EPL-2.0"]
+    notices = [max((t for n, t in licences.TEMPLATES if n == name), key=len) for name in names]
+    texts = notices + [f"{prose(i, 40)} {t} {prose(i + 50, 40)}" for i, t in enumerate(notices)]
+    # A line and the paragraph around it can both match, so a notice may have two rows.
+    found = licences.scan_licences(frame(spark, texts))
+    assert {(r.doc_id, r.licence) for r in found.collect()} == set(enumerate(names * 2))
+
+
 def test_benchmark_leaks(spark, odd_texts):
     items = [prose(200 + i, 35) for i in range(8)] + ["tiny", "", None]
     edited = items[3].replace(items[3].split()[4], "changed")
