@@ -153,8 +153,11 @@ def secret_report(spark: SparkSession, base_dir: str, ledger: str | None = None)
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
     scan(docs, ledger)
     spans, n = F.col("findings"), len(BASE_RULES)
-    counts = (F.size(F.filter(spans, lambda s, i=i: s["rule"] == i)).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(BASE_RULES))
+
+    def count(place: int) -> Column:
+        return F.size(F.filter(spans, lambda s: s["rule"] == place)).cast("long").alias(f"n_{BASE_RULES[place].kind}")
+
     base = F.filter(spans, lambda s: s["rule"] < n)
     return findings(docs, ledger).select(
-        "doc_id", *counts, F.sha2(_joined(base, RULES), 256).alias("base_sha256"), _joined(spans, RULES).alias("spans")
+        "doc_id", *map(count, range(n)), F.sha2(_joined(base, RULES), 256).alias("base_sha256"), _joined(spans, RULES).alias("spans")
     )
