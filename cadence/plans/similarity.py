@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.distance import all_present
 from cadence.functions.lists import list_elements
-from cadence.operators.knn import knn_join
+from cadence.operators.neighbours import nearest, others
 from cadence.operators.similarity import score_pairs, side_by_side
 from cadence.plans import sqltext as q
 from cadence.plans.common import current_artists, current_tracks
@@ -238,17 +238,14 @@ GENRE_ARTIST_PROFILES_SQL = genre_artist_profiles_sql()
 
 
 def nearest_tracks_for_seeds(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    """For each seed named in the pair table, its ``k`` nearest current tracks (exact).
-
-    The candidate tracks are read by several passes (count, grid quantiles,
-    two joins), so they are materialised once in the shared folder.
-    """
-    tracks = checkpointed(current_tracks(spark, base_dir).where(all_present(FEATURES)).select("id", *FEATURES))
-    seed_ids = tables.track_pairs(spark, base_dir).select(F.col("id2").alias("id")).where(
-        F.col("id").isNotNull()
-    ).distinct()
-    seeds = tracks.join(seed_ids, "id", "left_semi").withColumnRenamed("id", "seed_id")
-    return knn_join(seeds, tracks.withColumnRenamed("id", "track_id"), FEATURES, k)
+    """For each seed named in the pair table, its ``k`` nearest current tracks (exact)."""
+    at = F.array(*(F.col(f).cast("double") for f in FEATURES)).alias("at")
+    tracks = checkpointed(current_tracks(spark, base_dir).where(all_present(FEATURES)).select(F.lit(0).alias("group"), "id", at))
+    named = tables.track_pairs(spark, base_dir).select(F.col("id2").alias("id")).where("id is not null").distinct()
+    seeds = tracks.join(named, "id", "left_semi").select(F.col("id").alias("query"), "group", "at")
+    found = nearest(seeds, tracks, k + 1, len(FEATURES))
+    ranked = found.select("query", F.posexplode(others(F.col("near"), F.col("query"), k)).alias("place", "track"))
+    return ranked.select(F.col("query").alias("seed_id"), (F.col("place") + 1).alias("rank"), F.col("track.id").alias("track_id"), "track.distance")
 
 
 NEAREST_TRACKS_FOR_SEEDS_SQL = f"""WITH {q.CURRENT_TRACKS},
@@ -260,3 +257,38 @@ d AS (SELECT s.id AS seed_id, c.id AS track_id,
 SELECT seed_id, rank::INTEGER AS rank, track_id, distance FROM (
   SELECT *, row_number() OVER (PARTITION BY seed_id ORDER BY distance, track_id) AS rank FROM d)
 WHERE rank <= 10"""
+
+
+#: The features that describe an artist's sound.
+SOUND = ("danceability", "energy", "instrumentalness", "liveness")
+
+
+def related_artists(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each artist, the ``k`` artists of a shared genre whose mean sound is nearest (exact).
+
+    Neighbours are found per genre and then brought together. Artists of one
+    genre with the very same sound are looked up once.
+    """
+    credits = current_tracks(spark, base_dir).select(F.explode(list_elements("id_artists")).alias("id"), *SOUND)
+    means = credits.groupBy("id").agg(*(F.avg(f).alias(f) for f in SOUND)).where(all_present(SOUND))
+    genres = current_artists(spark, base_dir).select("id", F.explode(F.array_distinct(list_elements("genres"))).alias("group"))
+    artists = checkpointed(genres.join(means, "id").select("group", "id", F.array(*SOUND).alias("at")))
+    sounds = checkpointed(artists.select("group", "at").distinct().withColumn("query", F.monotonically_increasing_id()))
+    found = sounds.select("group", "at", "query").join(nearest(sounds, artists, k + 1, len(SOUND), decimals=9), "query")
+    each = artists.join(found, ["group", "at"]).select("id", F.explode(others(F.col("near"), F.col("id"), k)).alias("n"))
+    best = each.groupBy("id").agg(F.slice(F.array_sort(F.collect_set("n")), 1, k).alias("near"))
+    ranked = best.select("id", F.posexplode("near").alias("place", "n"))
+    return ranked.select(F.col("id").alias("artist_id"), (F.col("place") + 1).alias("rank"), F.col("n.id").alias("related_id"), "n.distance")
+
+
+RELATED_ARTISTS_SQL = f"""WITH {q.CURRENT_TRACKS}, {q.CURRENT_ARTISTS},
+credits AS (SELECT unnest({q.elements('id_artists')}) AS id, {", ".join(SOUND)} FROM current_tracks),
+sound AS (SELECT id, {", ".join(f"avg({f}) AS {f}" for f in SOUND)} FROM credits GROUP BY id
+          HAVING {" AND ".join(f"avg({f}) IS NOT NULL" for f in SOUND)}),
+a AS (SELECT sound.*, {q.elements('genres')} AS g FROM sound JOIN current_artists USING (id)),
+d AS (SELECT a.id AS artist_id, b.id AS related_id,
+             round(sqrt({" + ".join(f"(a.{f} - b.{f}) * (a.{f} - b.{f})" for f in SOUND)}), 9) AS distance
+      FROM a JOIN a b ON a.id <> b.id AND list_has_any(a.g, b.g))
+SELECT artist_id, rank::INTEGER AS rank, related_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY distance, related_id) AS rank FROM d)
+WHERE rank <= 10"""

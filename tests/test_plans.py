@@ -20,7 +20,7 @@ PLANNED = [
                      "collab_partner_counts", "collab_song_counts", "count_solo_tracks",
                      "artist_top_partners", "artist_collab_profiles", "genre_collab_matrix"]),
     (similarity, ["mean_popularity", "artists_vs_mean", "similar_tracks", "score_track_pairs",
-                  "artist_sound_profiles", "genre_artist_profiles", "nearest_tracks_for_seeds"]),
+                  "artist_sound_profiles", "genre_artist_profiles", "nearest_tracks_for_seeds", "related_artists"]),
     (profiling, ["table_profile_tracks", "missing_patterns_tracks", "followers_value_counts",
                  "valence_histogram", "feature_histograms", "key_distribution", "release_date_formats"]),
     (quality, ["dedupe_track_rows", "orphan_credits", "artist_name_conflicts", "shared_titles",
