@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from cadence.session import checkpointed
 
+#: Edges of one node that a task holds, at most; nodes with more are mirrored.
+HUB_EDGES = 100_000
+
 
 def undirected(pairs: DataFrame, a: str = "artist", b: str = "artist2", w: str = "num_collabs") -> DataFrame:
     """(src, dst, w) in both directions from unordered pair rows with a < b."""
@@ -53,6 +56,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     raise RuntimeError(f"labels still change after {max_rounds} rounds")
 
 
+def spread_edges(edges: DataFrame, totals: DataFrame, parts: int, hubs: bool) -> tuple[DataFrame, list[str]]:
+    """(flow, columns to join it on): each node's edges with their share p of its weight, and an ``own`` row per node.
+
+    ``totals`` has (src, total_w, mirrors). With ``hubs``, the edges of a node
+    go to its mirrors by a hash of their other end, and the own row to the
+    first. Edges and node values are hash-partitioned alike, and checkpoints
+    keep that partitioning, so without hubs a round's join moves neither.
+    """
+    links = edges.join(totals, "src").select(
+        "src", "dst", (F.col("w") / F.col("total_w")).alias("p"), F.lit(False).alias("own"), F.pmod(F.xxhash64("dst"), "mirrors").alias("mirror")
+    )
+    own = totals.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"), F.lit(0).cast("long").alias("mirror"))
+    on = ["src", "mirror"] if hubs else ["src"]
+    return checkpointed(links.unionByName(own).select("dst", "p", "own", *on).repartition(parts, *on)), on
+
+
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_rounds: int = 300, check_every: int = 5
 ) -> DataFrame:
@@ -71,36 +90,36 @@ def pagerank(
     previous round once. Every ``check_every`` rounds the iterate is
     checkpointed and the run stops once no score moved by more than ``tol``
     of itself since the last check. The scores sum to 1.
+
+    The edges of a hub are dealt to several mirrors of it, each of which gets
+    the hub's current value, so no task holds all edges of one node.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    totals = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
-    n = totals.count()
+    totals = checkpointed(edges.groupBy("src").agg(F.sum("w").alias("total_w"), F.ceil(F.count(F.lit(1)) / HUB_EDGES).alias("mirrors")))
+    n, grand, most = totals.agg(F.count(F.lit(1)), F.sum("total_w"), F.max("mirrors")).first()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
-    links = edges.join(totals, "src").select(
-        "src", "dst", (F.col("w") / F.col("total_w")).alias("p"), F.lit(False).alias("own")
-    )
-    own = totals.select(F.col("src"), F.col("src").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))
-    # Edge list and iterate are hash-partitioned on the node id alike, and
-    # checkpoints keep that partitioning, so the join moves neither side.
-    flow = checkpointed(links.unionByName(own).repartition(parts, "src"))
+    flow, on = spread_edges(edges, totals, parts, most > 1)
     base = (1.0 - damping) / n
-    grand = totals.agg(F.sum("total_w")).first()[0]
     start = F.lit(base) + F.lit(damping) * F.col("total_w") / F.lit(grand)
-    state = checkpointed(totals.select(F.col("src").alias("node"), start.alias("x"), start.alias("x_prev")).repartition(parts, "node"))
+    state = checkpointed(totals.select(F.col("src").alias("node"), start.alias("x"), start.alias("x_prev"), "mirrors").repartition(parts, "node"))
     checked = state
     rho2 = damping * damping
     omega = 1.0
     for i in range(1, max_rounds + 1):
         omega = 1.0 if i == 1 else (1.0 / (1.0 - rho2 / 2.0) if i == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
+        values = state.withColumnRenamed("node", "src")
+        if len(on) > 1:
+            values = values.withColumn("mirror", F.explode(F.sequence(F.lit(0).cast("long"), F.col("mirrors") - 1)))
         step = (
-            flow.join(state.withColumnRenamed("node", "src"), "src")
+            flow.join(values, on)
             .groupBy(F.col("dst").alias("node"))
             .agg(
                 F.sum(F.when(~F.col("own"), F.col("p") * F.col("x"))).alias("mv"),
                 F.max(F.when(F.col("own"), F.col("x"))).alias("cur"),
                 F.max(F.when(F.col("own"), F.col("x_prev"))).alias("prev"),
+                F.max(F.when(F.col("own"), F.col("mirrors"))).alias("mirrors"),
             )
         )
         mv = F.coalesce(F.col("mv"), F.lit(0.0))
@@ -108,6 +127,7 @@ def pagerank(
             "node",
             (F.lit(omega) * (F.lit(base) + F.lit(damping) * mv - F.col("prev")) + F.col("prev")).alias("x"),
             F.col("cur").alias("x_prev"),
+            "mirrors",
         )
         if i % check_every and i < max_rounds:
             continue

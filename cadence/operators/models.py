@@ -48,7 +48,8 @@ def kmeans_fixed_point(
     rounds then continue over native expressions until the centres stop
     moving (by ``settle``), so every point's nearest centre is the mean of
     its own cluster. A cluster left empty is re-seeded with the point
-    farthest from its old centre.
+    farthest from its old centre. Clusters that haven't settled after
+    ``max_rounds`` are an error.
     """
     points = checkpointed(points.select("id", *cols))
     n = points.count()
@@ -78,8 +79,8 @@ def kmeans_fixed_point(
         moved = max(abs(a - b) for ca, cb in zip(new, centers) for a, b in zip(ca, cb))
         centers = new
         if moved <= settle and len(stats) == k:
-            break
-    return points.withColumn("cluster", nearest_center(cols, centers)).select("id", "cluster")
+            return points.withColumn("cluster", nearest_center(cols, centers)).select("id", "cluster")
+    raise RuntimeError(f"clusters still change after {max_rounds} rounds")
 
 
 def least_squares_fit(rows: DataFrame, label: str, cols) -> DataFrame:
@@ -94,13 +95,14 @@ def least_squares_fit(rows: DataFrame, label: str, cols) -> DataFrame:
     return model.transform(vec).select("id", F.col("prediction").alias("fitted"))
 
 
-def logistic_fit(rows: DataFrame, label_col: str, cols, newton_rounds: int = 8) -> DataFrame:
+def logistic_fit(rows: DataFrame, label_col: str, cols, newton_rounds: int = 50) -> DataFrame:
     """(id, probability): maximum-likelihood logistic regression with an intercept.
 
     L-BFGS in Spark ML gives a close start; Newton steps then finish the job.
     Each step is one aggregation of the gradient and Hessian (12 and 78
     numbers) over the rows, solved on the driver, so the score equations hold
-    to rounding: the probabilities sum to the number of positive labels.
+    to rounding: the probabilities sum to the number of positive labels. It is
+    an error if they don't after ``newton_rounds``.
     """
     import numpy as np
 
@@ -129,10 +131,12 @@ def logistic_fit(rows: DataFrame, label_col: str, cols, newton_rounds: int = 8)
         for i in range(n):
             for j in range(i, n):
                 h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-        step = np.linalg.lstsq(h, g, rcond=None)[0]
-        beta = beta + step
-        if np.max(np.abs(step)) < 1e-12:
+        # Labels that a plane parts have no finite best fit; their score equations hold in the limit.
+        if np.max(np.abs(g)) < 1e-11 * n_rows:
             break
+        beta = beta + np.linalg.lstsq(h, g, rcond=None)[0]
+    else:
+        raise RuntimeError(f"the fit hasn't settled after {newton_rounds} rounds")
     eta = reduce(lambda a, b: a + b, [x * F.lit(float(b)) for x, b in zip(xs, beta)])
     return vec.select("id", (F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))).alias("probability"))
 

@@ -115,3 +115,23 @@ def test_communities_split_two_dense_groups(spark, tmp_path):
     assert comm["a"] != comm["x"]
     comps = {r[0]: (r[1], r[2]) for r in graph.collab_components(spark, base).collect()}
     assert set(comps.values()) == {("a", 6)}
+
+
+def test_pagerank_spreads_the_edges_of_a_hub(spark, monkeypatch):
+    """Made-up star with a ring around it: one node has half of all edges."""
+    from pyspark.sql import functions as F
+
+    from cadence.operators import graph as g
+
+    n = 300
+    pairs = [("hub", f"n{i:03}", 1 + i % 3) for i in range(n)] + [(f"n{i:03}", f"n{i + 1:03}", 2) for i in range(n - 1)]
+    edges = g.undirected(spark.createDataFrame(pairs, "artist string, artist2 string, num_collabs long")).persist()
+    whole = {r.node: r.rank for r in g.pagerank(edges).collect()}
+    monkeypatch.setattr(g, "HUB_EDGES", 20)
+    spread = {r.node: r.rank for r in g.pagerank(edges).collect()}
+    assert set(whole) == set(spread) and max(abs(whole[k] - spread[k]) / whole[k] for k in whole) < 1e-6
+    totals = edges.groupBy("src").agg(F.sum("w").alias("total_w"), F.ceil(F.count(F.lit(1)) / 20).alias("mirrors"))
+    flow, on = g.spread_edges(edges, totals, 16, True)
+    assert flow.groupBy(*on).count().agg(F.max("count")).first()[0] < 45
+    assert flow.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < n
+    edges.unpersist()
