@@ -21,8 +21,10 @@ MODULES = (
     "catalog",
     "collaboration",
     "deliveries",
+    "features",
     "films",
     "graph",
+    "history",
     "models",
     "profiling",
     "quality",
