@@ -88,17 +88,19 @@ def aligned(passage: np.ndarray, region: np.ndarray, edits: int) -> int:
     """
     p, r = passage.tolist(), region.tolist()
     m, n = len(p), len(r)
-    reach = {d: 0 for d in range(-edits, n + 1)}
+    # A passage may start anywhere in the region. One that starts d characters before it lacks
+    # these: its diagonal -d opens once d edits are used.
+    closed = -m - edits - 2
+    reach = {d: 0 if d >= 0 else closed for d in range(-edits, n + 1)}
     for used in range(edits + 1):
         new = {}
         for d in reach:
-            at = reach[d] if not used else max(reach[d] + 1, reach.get(d - 1, -1), reach.get(d + 1, -2) + 1)
-            at = max(min(at, m, n - d), -d, 0)
-            if not used and d < 0:
-                at = 0
-                new[d] = -1
+            at = reach[d] if not used else max(reach[d] + 1, reach.get(d - 1, closed), reach.get(d + 1, closed) + 1)
+            if at < 0:
+                new[d] = closed
                 continue
-            while at < m and 0 <= at + d < n and p[at] == r[at + d]:
+            at = min(at, m, n - d)
+            while at < m and at + d < n and p[at] == r[at + d]:
                 at += 1
             if at >= m:
                 return used

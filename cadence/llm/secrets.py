@@ -115,9 +115,11 @@ def blob_findings(ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
 
     Offsets count code points and the end is exclusive. The matches of a rule
     are leftmost and don't overlap; one whose counted part is too short is
-    passed over. Rules follow their order in ``rules``.
+    passed over. Rules follow their order in ``rules``. Scans that ran at the
+    same time may have entered a blob twice; it counts once.
     """
     matches = ledger.where(F.size("matches") > 0).select("blob", F.explode("matches").alias("m")).select("blob", "m.*")
+    matches = matches.dropDuplicates(["blob", "rule", "place"])
     order = Window.partitionBy("blob", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     known = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (r.key, i)))
     least = F.create_map(*(F.lit(x) for r in rules for x in (r.key, r.least)))
@@ -131,11 +133,11 @@ def findings(files: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> Da
     """Every row of ``files`` with ``blob`` and its ``findings``, an empty array where there are none.
 
     Files with secrets share the findings of their blob, whatever their path
-    or version.
+    or version. Columns of ``files`` that have these two names are replaced.
     """
     found = blob_findings(read_ledger(files.sparkSession, ledger), rules)
     empty = F.array().cast("array<struct<start:int,rule:int,end:int>>")
-    rows = files.withColumn("blob", blob_id(F.col("text")))
+    rows = files.drop("findings").withColumn("blob", blob_id(F.col("text")))
     return rows.join(found, "blob", "left").withColumn("findings", F.coalesce("findings", empty))
 
 

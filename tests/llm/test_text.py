@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cadence.llm import bpe, decontamination, language_id, licences, secrets, toxicity
@@ -32,6 +33,23 @@ def test_secret_spans_and_ledger(spark, odd_texts, tmp_path):
     assert secrets.read_ledger(spark, ledger).where("array_contains(rules, 'hex:1')").count() == blobs.count()
 
 
+def test_secret_report_and_simultaneous_scans(spark, odd_texts, tmp_path):
+    texts = odd_texts + KEYS + [" ".join(KEYS)]
+    frame(spark, texts).withColumnRenamed("key", "findings").write.parquet(f"{tmp_path}/documents.parquet")
+    docs, ledger = spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path / "ledger")
+    secrets.scan(docs, ledger)
+    once = {tuple(x) for x in secrets.findings(docs, ledger).select("doc_id", "findings").toPandas().astype(str).itertuples(index=False)}
+    # What a scan enters that ran beside the first one.
+    secrets.read_ledger(spark, ledger).write.parquet(f"{tmp_path}/copy")
+    spark.read.parquet(f"{tmp_path}/copy").write.mode("append").parquet(ledger)
+    assert {tuple(x) for x in secrets.findings(docs, ledger).select("doc_id", "findings").toPandas().astype(str).itertuples(index=False)} == once
+    order = [r.kind for r in secrets.BASE_RULES]
+    for x in secrets.secret_report(spark, str(tmp_path), ledger).collect():
+        base = [s for s in x.spans.split(",") if s.split(":")[0] in order]
+        assert [x.n_assign, x.n_access, x.n_hex] == [sum(s.startswith(k) for s in base) for k in order]
+        assert x.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+
+
 def test_secret_scan_runs_on_built_in_functions(spark, tmp_path):
     plan = secrets.findings(frame(spark, KEYS), str(tmp_path))._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
@@ -124,6 +142,24 @@ def test_alignment_counts_edits():
     assert decontamination.aligned(code("abcdefgh"), code("xxabxxefxxx"), 2) == -1
 
 
+def test_alignment_equals_plain_edit_distance():
+    def fewest(p, r):
+        """Edits that turn some part of r into p."""
+        row = [0] * (len(r) + 1)
+        for i, x in enumerate(p, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(r, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return min(row)
+
+    r = random.Random(8)
+    for _ in range(3000):
+        p = r.choices([1, 2, 3], k=r.randint(1, 14))
+        region = r.choice([r.choices([1, 2, 3], k=r.randint(1, 20)), p[r.randint(0, 8) :] + r.choices([1, 2], k=3)])
+        edits, want = r.randint(0, 5), fewest(p, region)
+        assert decontamination.aligned(np.array(p), np.array(region), edits) == (want if want <= edits else -1), (p, region, edits)
+
+
 def test_toxicity_learns_terms_and_misspellings(spark):
     # Invented insults in invented prose.
     bad = ["blorgish", "snarfle", "wuzzle"]
