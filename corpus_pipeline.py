@@ -26,9 +26,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document of smallest id of each group of near copies."""
-    kept = simhash.near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi")
+    """The document of smallest id of each group of near copies; those without an id stay."""
+    copies = simhash.near_duplicates(docs).where("doc_id <> component_id")
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
