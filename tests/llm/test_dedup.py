@@ -82,13 +82,13 @@ def test_windows_of_a_frequent_phrase_are_dealt_out(spark, monkeypatch):
     """Made-up texts that share one phrase in many contexts, and some whole passages."""
     monkeypatch.setattr(substring_dedup, "BUCKET_ROWS", 40)
     # Of many phrases, the one of the lowest hash is the minimiser wherever it stands.
-    phrase = min((f"p{i} q{i} r{i}" for i in range(20_000)), key=lambda p: _minimiser(p))
+    phrase = min((" ".join(f"{c}{i}" for c in "pqrstu") for i in range(20_000)), key=_minimiser)
     texts = [f"{prose(1000 + i % 150, 20)} {phrase}{'  ' if i % 2 else ' '}{prose(2000 + i % 170, 20)}" for i in range(300)]
     rows = frame(spark, texts).select("doc_id", "text")
     assert _minimiser(phrase) in substring_dedup.frequent_minimisers(rows).view("uint64").tolist()
     frequent = spark.sparkContext.broadcast(substring_dedup.frequent_minimisers(rows))
-    packed = rows.mapInArrow(substring_dedup._pack(frequent), "bucket long, packed binary, doc_id long, start int, windows int")
-    assert packed.groupBy("bucket").count().agg({"count": "max"}).first()[0] < 40
+    dealt = rows.mapInArrow(substring_dedup._digests(frequent), "bucket long, said long, doc_id long, start int, windows int")
+    assert dealt.groupBy("bucket").count().agg({"count": "max"}).first()[0] < 40
     seen, want = set(), {}
     for i, t in enumerate(texts):
         words, covered = t.split(), set()
@@ -102,8 +102,30 @@ def test_windows_of_a_frequent_phrase_are_dealt_out(spark, monkeypatch):
 
 
 def _minimiser(phrase):
-    h = common.words_of(np.frombuffer(phrase.encode(), dtype=np.uint8))[2]
-    return int(common.mix(h[:1] * np.uint64(0x9E3779B97F4A7C15) + (h[1:2] << np.uint64(1)) + (h[2:] >> np.uint64(1)))[0])
+    # The words after it only fill the window; all its groups but the first hold some of them.
+    return int(substring_dedup.Runs([f"{phrase} {' '.join('z' * 14)}".encode()]).groups[0])
+
+
+def test_few_words_travel_for_comparison(spark):
+    """Copies are settled by digests; only runs around an edit are compared word by word."""
+    copy = prose(300, 400)
+    edited = copy.split()
+    edited[200] = "edited"
+    rows = frame(spark, [copy] * 40 + [" ".join(edited)] + [prose(400 + i, 300) for i in range(40)]).select("doc_id", "text")
+    frequent = spark.sparkContext.broadcast(np.zeros(0, dtype=np.int64))
+    runs = rows.mapInArrow(substring_dedup._digests(frequent), "bucket long, said long, doc_id long, start int, windows int")
+    sorted_out = runs.repartition("bucket").sortWithinPartitions("bucket", "said", "doc_id", "start").mapInArrow(
+        substring_dedup._sort_out, "doc_id long, start int, windows int, bucket long"
+    )
+    assert sorted_out.where("bucket is not null").count() < 30
+    assert {r.doc_id: r.n_removed for r in substring_dedup.remove_repeats(rows).where("n_removed > 0").collect()} == {i: 400 for i in range(1, 40)} | {40: 399}
+
+
+def test_rows_that_share_an_id_count_as_one_document(spark):
+    one, other = prose(500, 60), prose(501, 25)
+    docs = spark.createDataFrame([(1, one), (1, one), (1, None), (2, one), (2, other), (3, other)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_words, r.n_removed) for r in substring_dedup.remove_repeats(docs).collect())
+    assert got == [(1, 0, 0), (1, 60, 0), (1, 60, 0), (2, 25, 25), (2, 60, 60), (3, 25, 25)]
 
 
 def test_similar_lines(spark, odd_texts, monkeypatch):
