@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.common import mix, text_blocks, words_of
-from cadence.session import checkpointed, run_dir
+from cadence.llm.common import arrow, mix, text_blocks, words_of
+from cadence.session import checkpointed, stored
 
 SIMILARITY = 0.8
 #: Slots of the table of word counts; its size is fixed and words that share a slot share a rank.
@@ -32,12 +32,13 @@ CLEAR = 0.4
 LONG = 64
 
 _POSTING = pa.schema([("key", pa.int64()), ("info", pa.int64()), ("sketch", pa.int64()), ("wide1", pa.int64()), ("wide2", pa.int64()), ("wide3", pa.int64()), ("doc_id", pa.int64()), ("line", pa.int32())])
-_LINE = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.int64()), ("sketch", pa.int64())])
 _PAIR = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("first_doc", pa.int64()), ("first_line", pa.int32()), ("more", pa.int64())])
 
 
 #: Level of a slot whose only word occurs once: no two lines share it.
 ONCE = 8
+#: ``info`` of a row that stands for a whole line, to meet equal ones, and of one for a line that is a known copy.
+WHOLE, COPY = 0, -1
 
 
 def _slots(h: np.ndarray) -> np.ndarray:
@@ -100,7 +101,11 @@ class Lines:
 
 
 def _postings(shared):
-    """A row for each rare word of each line, but one for equal lines of a task."""
+    """A row for each rare word of each line, and one for the line.
+
+    Of equal lines in a task only the first has these; each other one has a
+    single row that says so.
+    """
 
     def run(batches):
         levels, seen = shared.value, {}
@@ -112,13 +117,17 @@ def _postings(shared):
                 doc = np.array(ids, dtype=np.int64)[x.text]
                 if len(seen) > 1_000_000:
                     seen.clear()
-                fresh = x.size > 3  # smaller sets have no similar ones but equals
-                for i, (s, place) in enumerate(zip(x.sum.tolist(), zip(doc.tolist(), x.line.tolist()))):
+                fresh, copy = np.ones((2, len(doc)), dtype=bool)
+                for i, (s, place) in enumerate(zip(zip(x.sum.tolist(), x.sketch.tolist()), zip(doc.tolist(), x.line.tolist()))):
                     if (before := seen.get(s)) is not None and before <= place:
-                        fresh[i] = False
+                        fresh[i], copy[i] = False, before < place
                     else:
-                        seen[s] = place
-                taken = np.flatnonzero(fresh)
+                        seen[s], copy[i] = place, False
+                for some, info in ((fresh, WHOLE), (copy, COPY)):
+                    none, places = np.zeros(int(some.sum()), dtype=np.int64), mix(doc[some].view(np.uint64) + x.line[some].astype(np.uint64))
+                    key = x.sum[some] if info == WHOLE else places
+                    yield arrow(_POSTING, key.view(np.int64), none + info, x.sketch[some].view(np.int64), none, none, none, doc[some], x.line[some])
+                taken = np.flatnonzero(fresh & (x.size > 3))  # smaller sets have no similar ones but equals
                 size = x.size[taken]
                 prefix = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
                 line = np.repeat(taken, prefix)
@@ -126,7 +135,7 @@ def _postings(shared):
                 word = x.word[x.begin[line] + place]
                 common = word >> np.uint64(54) > ONCE
                 line, place, word = line[common], place[common], word[common]
-                info = (np.minimum(x.size[line], 1 << 23) << 40) | (np.minimum(place, 1 << 23) << 16)
+                info = (x.size[line] << 32) | (place << 2)
                 blocks = (2.0 ** ((word >> np.uint64(54)).astype(float) / 8) / GROUP_ROWS).astype(np.int64) + 1
                 yield from _deal(word, info, [s[line] for s in (x.sketch, *x.wide)], doc[line], x.line[line].astype(np.int32), blocks)
 
@@ -140,15 +149,16 @@ def _deal(word, info, sketches, doc, line, blocks):
     many = blocks[at]
     own = (mix(doc[at].view(np.uint64) * np.uint64(31) + line[at].astype(np.uint64)) % many.astype(np.uint64)).astype(np.int64)
     cell = np.minimum(own, other) * many + np.maximum(own, other)
-    side = np.where(own == other, 0, own % 65535 + 1)
+    side = np.where(own == other, 0, np.where(own < other, 1, 2))
     key = np.where(many > 1, mix(word[at] + cell.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), word[at])
     columns = (key.view(np.int64), info[at] | side, *(s[at].view(np.int64) for s in sketches), doc[at], line[at])
-    yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _POSTING)], schema=_POSTING)
+    yield arrow(_POSTING, *columns)
 
 
 def _meet(limit: int | None):
     """Pairs of a later and an earlier line under one key; the key's rows arrive together, by size.
 
+    A line whose words an earlier one has exactly is paired with none: it needs no check.
     ``more`` is the key if it holds further candidates for the later line. A
     last column can say for which later lines pairs are asked.
     """
@@ -167,7 +177,12 @@ def _meet(limit: int | None):
             yield from compare(*held)
 
     def compare(key, info, sketch, wide1, wide2, wide3, doc, line, asked=None):
-        size, place, side = info >> 40, (info >> 16) & 0xFFFFFF, info & 0xFFFF
+        lines = info <= WHOLE
+        if lines.any():
+            yield copies(*(c[lines] for c in (key, info, sketch, doc, line)))
+            key, info, sketch, wide1, wide2, wide3, doc, line = (c[~lines] for c in (key, info, sketch, wide1, wide2, wide3, doc, line))
+            asked = None if asked is None else asked[~lines]
+        size, place, side = info >> 32, (info >> 2) & 0x3FFFFFFF, info & 3
         sketch, wide1, wide2, wide3 = (w.view(np.uint64) for w in (sketch, wide1, wide2, wide3))
         at, far = np.arange(max(0, len(key) - 1)), 1
         got, count = [], np.zeros(len(key), dtype=np.int64)
@@ -204,8 +219,17 @@ def _meet(limit: int | None):
         if got:
             a, b, _ = best(*(np.concatenate(c) for c in zip(*got)))
             more = count[a] > np.bincount(a, minlength=len(key))[a]
-            columns = (doc[a], line[a], doc[b], line[b], pa.array(key[a], mask=~more))
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _PAIR)], schema=_PAIR)
+            yield arrow(_PAIR, doc[a], line[a], doc[b], line[b], pa.array(key[a], mask=~more))
+
+    def copies(key, info, sketch, doc, line):
+        order = np.lexsort((line, doc, sketch, info, key))
+        key, info, sketch, doc, line = (c[order] for c in (key, info, sketch, doc, line))
+        new = np.ones(len(key), dtype=bool)
+        new[1:] = (key[1:] != key[:-1]) | (info[1:] != info[:-1]) | (sketch[1:] != sketch[:-1])
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        again = (info == COPY) | (doc != doc[first]) | (line != line[first])
+        doc, line = doc[again], line[again]
+        return arrow(_PAIR, doc, line, *(pa.nulls(len(doc), t) for t in (pa.int64(), pa.int32(), pa.int64())))
 
     def best(a, b, d):
         """The pairs of least difference for each later line."""
@@ -237,9 +261,9 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The (doc_id, line) whose words reach the similarity with those of the earlier line of a pair."""
     ends = pairs.select("doc_id", "line").union(pairs.select("first_doc", "first_line")).distinct()
     asked = ends.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.split(F.col("text").cast("string"), "\n").alias("all")).join(asked, "doc_id")
-    said = texts.select("doc_id", "lines", F.posexplode("all").alias("line", "said")).where(F.array_contains("lines", F.col("line")))
-    said = checkpointed(said.select("doc_id", "line", "said"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).join(asked, "doc_id")
+    said = texts.select("doc_id", "lines", F.posexplode(F.split("text", "\n")).alias("line", "said")).where(F.array_contains("lines", F.col("line")))
+    said = stored(said.select("doc_id", "line", "said"), "candidate_lines")
     first = said.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), F.col("said").alias("first_said"))
     both = pairs.join(said, ["doc_id", "line"]).join(first, ["first_doc", "first_line"])
     return both.select("doc_id", "line", "said", "first_said").mapInArrow(_alike, "doc_id long, line int").distinct()
@@ -255,18 +279,6 @@ def later_matches(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string")).where("doc_id is not null")
-
-    def sets(batches):
-        for b in batches:
-            for ids, texts in text_blocks(b.column(0).to_pylist(), (t.as_py() for t in b.column(1))):
-                x = Lines(texts, None)
-                if len(x.begin):
-                    columns = (np.array(ids, dtype=np.int64)[x.text], x.line.astype(np.int32), x.sum.view(np.int64), x.sketch.view(np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _LINE)], schema=_LINE)
-
-    lines = checkpointed(rows.mapInArrow(sets, "doc_id long, line int, words long, sketch long"))
-    place = F.struct("doc_id", "line")
-    firsts = checkpointed(lines.groupBy("words", "sketch").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
     levels = spark.sparkContext.broadcast(word_levels(rows))
     posted = rows.mapInArrow(_postings(levels), "key long, info long, sketch long, wide1 long, wide2 long, wide3 long, doc_id long, line int")
     kind = "doc_id long, line int, first_doc long, first_line int, more long"
@@ -276,22 +288,17 @@ def later_matches(docs: DataFrame) -> DataFrame:
         return checkpointed(found.groupBy("doc_id", "line", "first_doc", "first_line").agg(F.collect_set("more").alias("more")))
 
     pairs = met(posted, PROPOSED)
+    copies, pairs = pairs.where("first_doc is null").select("doc_id", "line"), pairs.where("first_doc is not null")
     similar = checkpointed(_verified(docs, pairs))
     unsure = pairs.select("doc_id", "line", F.explode("more").alias("key")).distinct().join(similar, ["doc_id", "line"], "left_anti")
-    # Stored as a table, so that Spark knows its size: mostly few rows, which needn't shuffle the others.
-    path = run_dir(spark, "unsure")
-    unsure.write.parquet(path)
-    unsure = spark.read.parquet(path)
+    # Mostly few rows, which needn't shuffle the others.
+    unsure = stored(unsure, "unsure_lines")
     if not unsure.isEmpty():
         under = posted.join(unsure.select("key").distinct(), "key", "left_semi")
         asked = under.join(unsure.withColumn("asked", F.lit(True)), ["key", "doc_id", "line"], "left")
         rest = met(asked.select(*posted.columns, F.coalesce("asked", F.lit(False)).alias("asked")), None)
         similar = checkpointed(similar.union(_verified(docs, rest)))
-    # A similar line's copies go with it, and so do all copies but the first of any line.
-    first = firsts.select("words", "sketch", F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line"), "n")
-    repeated = first.where("n > 1").select("words", "sketch", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))
-    copies = lines.join(checkpointed(repeated), ["words", "sketch"]).where(~((F.col("doc_id") == F.col("first_doc")) & (F.col("line") == F.col("first_line"))))
-    return copies.select("doc_id", "line").union(similar).distinct()
+    return copies.union(similar).distinct()
 
 
 def remove_similar_lines(docs: DataFrame) -> DataFrame:
