@@ -95,6 +95,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+#: Removes a query's shuffle files at its end, not at some later garbage collection of the driver.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table of its own in the shared folder and read back.
 
@@ -103,10 +107,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the join alone, which adaptive execution may then split at hot keys. A
     side that comes straight from a window or an aggregation keeps that
     partitioning and can't be split.
+
+    What the write shuffled is removed from the executors' disks as it ends,
+    so a job of several stored steps needs room for its largest step only.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_dir(spark, name), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
