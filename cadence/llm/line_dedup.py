@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.common import arrow, mix, text_blocks, words_of
-from cadence.session import checkpointed, stored
+from cadence.session import stored
 
 SIMILARITY = 0.8
 #: Slots of the table of word counts; its size is fixed and words that share a slot share a rank.
@@ -59,7 +59,7 @@ def word_levels(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(total[slot])], names=["slot", "n"])
 
     counts = docs.select("doc_id", F.col("text").cast("string")).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    found = counts.select("slot", F.floor(8 * F.log2(F.col("n") + 1)).cast("short").alias("level")).toArrow()
+    found = stored(counts.select("slot", F.floor(8 * F.log2(F.col("n") + 1)).cast("short").alias("level")), "word_levels").toArrow()
     levels = np.zeros(1 << SLOT_BITS, dtype=np.uint16)
     levels[found.column("slot").to_numpy()] = found.column("level").to_numpy()
     return levels
@@ -285,11 +285,11 @@ def later_matches(docs: DataFrame) -> DataFrame:
 
     def met(some: DataFrame, limit: int | None) -> DataFrame:
         found = some.repartition("key").sortWithinPartitions("key", "info").mapInArrow(_meet(limit), kind)
-        return checkpointed(found.groupBy("doc_id", "line", "first_doc", "first_line").agg(F.collect_set("more").alias("more")))
+        return stored(found.groupBy("doc_id", "line", "first_doc", "first_line").agg(F.collect_set("more").alias("more")), "line_pairs")
 
     pairs = met(posted, PROPOSED)
     copies, pairs = pairs.where("first_doc is null").select("doc_id", "line"), pairs.where("first_doc is not null")
-    similar = checkpointed(_verified(docs, pairs))
+    similar = stored(_verified(docs, pairs), "similar_lines")
     unsure = pairs.select("doc_id", "line", F.explode("more").alias("key")).distinct().join(similar, ["doc_id", "line"], "left_anti")
     # Mostly few rows, which needn't shuffle the others.
     unsure = stored(unsure, "unsure_lines")
@@ -297,7 +297,7 @@ def later_matches(docs: DataFrame) -> DataFrame:
         under = posted.join(unsure.select("key").distinct(), "key", "left_semi")
         asked = under.join(unsure.withColumn("asked", F.lit(True)), ["key", "doc_id", "line"], "left")
         rest = met(asked.select(*posted.columns, F.coalesce("asked", F.lit(False)).alias("asked")), None)
-        similar = checkpointed(similar.union(_verified(docs, rest)))
+        similar = similar.union(stored(_verified(docs, rest), "similar_lines"))
     return copies.union(similar).distinct()
 
 
