@@ -105,21 +105,31 @@ def _closest(cells: DataFrame) -> DataFrame:
 
 
 def _meet(cells: DataFrame, leaves: DataFrame, k: int, dims: int, decimals: int | None) -> DataFrame:
-    """(query, place, far, distance, id): the ``k`` nearest points in the cells of each query, within its ``reach`` if that is known."""
+    """(query, place, distance, id): the ``k`` nearest points in the cells of each query, within its ``reach``."""
     there = leaves.select("cell", F.col("group").alias("of"), "id", F.col("at").alias("there"))
-    met = cells.join(there, "cell").where("group = of").withColumn("far", distance("at", "there", dims))
-    if "reach" in cells.columns:
-        met = met.where(F.col("far") <= F.col("reach") + SLACK)
-    shown = met.select("query", "far", (F.round("far", decimals) if decimals is not None else F.col("far")).alias("distance"), "id")
+    met = cells.join(there, "cell").where("group = of").withColumn("far", distance("at", "there", dims)).where(F.col("far") <= F.col("reach") + SLACK)
+    shown = met.select("query", (F.round("far", decimals) if decimals is not None else F.col("far")).alias("distance"), "id")
     best = Window.partitionBy("query").orderBy("distance", "id")
     return shown.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
 
 
+def _first_reach(cells: DataFrame, leaves: DataFrame, k: int, dims: int) -> DataFrame:
+    """(query, reach): a distance within which each query has ``k`` points in its ``cells``, or all of them if they are fewer.
+
+    A query meets hundreds of points here. They are dealt into ``3 * k`` parts
+    by id, and the ``k``-th least of the parts' least distances is the reach.
+    That takes one row of sums per query, where ranking would sort all points.
+    """
+    there = leaves.select("cell", F.col("group").alias("of"), F.col("at").alias("there"), F.pmod(F.xxhash64("id"), F.lit(3 * k)).alias("part"))
+    met = cells.join(there, "cell").where("group = of").select("query", "part", distance("at", "there", dims).alias("far"))
+    least = met.groupBy("query").agg(F.max("far").alias("most"), *(F.min(F.when(F.col("part") == i, F.col("far"))).alias(f"part{i}") for i in range(3 * k)))
+    filled = F.sort_array(F.array_compact(F.array(*(f"part{i}" for i in range(3 * k)))))
+    return least.select("query", F.coalesce(F.get(filled, k - 1), "most").alias("reach"))
+
+
 def near_cells(queries: DataFrame, levels: list[DataFrame], leaves: DataFrame, k: int, dims: int) -> DataFrame:
     """``queries`` with each ``cell`` that can hold one of their ``k`` nearest points."""
-    met = _meet(_down(queries, levels, dims, _closest), leaves, max(k, 1), dims, None)
-    # A group of fewer points was met as a whole; its farthest point is the reach.
-    reach = checkpointed(met.groupBy("query").agg(F.max("far").alias("reach")))
+    reach = checkpointed(_first_reach(_down(queries, levels, dims, _closest), leaves, max(k, 1), dims))
     return _down(queries.join(reach, "query"), levels, dims, lambda cells: cells.where(F.col("near") <= F.col("reach") + SLACK))
 
 

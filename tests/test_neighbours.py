@@ -56,6 +56,19 @@ def test_an_outlier_meets_few_cells(spark, monkeypatch):
     assert neighbours.near_cells(outlier, levels, leaves, 11, 7).count() <= 5
 
 
+def test_the_first_reach_sorts_no_points(spark):
+    r = random.Random(3)
+    points = [("a", str(i), [r.random(), r.random()]) for i in range(700)] + [("b", "lone", [0.5, 0.5])]
+    p = spark.createDataFrame(points, "group string, id string, at array<double>")
+    queries = [(0, "a", [0.2, 0.4]), (1, "b", [0.0, 0.0]), (2, "a", [7.0, 7.0])]
+    q = spark.createDataFrame(queries, "query long, group string, at array<double>")
+    reach = neighbours._first_reach(q.withColumn("cell", F.xxhash64("group")), p.withColumn("cell", F.xxhash64("group")), 5, 2)
+    assert "Window" not in reach._jdf.queryExecution().executedPlan().toString()
+    near = brute_force(queries, points, 5)
+    for row in reach.collect():
+        assert near[row.query][-1][0] - 1e-9 <= row.reach <= near[row.query][-1][0] + 0.2
+
+
 def test_related_artists_of_a_common_genre(spark, tmp_path, monkeypatch):
     """Made-up catalog in which nearly all artists share one genre and many sound the same."""
     monkeypatch.setattr(neighbours, "CELL_POINTS", 25)
