@@ -128,3 +128,24 @@ def test_candidate_parameters_match_sql(spark, small, side, explicit):
     seed = spark.read.parquet(f"{small}/raw_tracks.parquet").agg({"id": "min"}).first()[0]
     df = similarity.candidates(spark, small, seed, side, explicit)
     assert_matches_sql(df, sql, small)
+
+
+def test_pairs_are_counted_without_being_shuffled(spark, monkeypatch):
+    """Titles of many artists, some credited twice, in cells of few artists and few pairs at once."""
+    from collections import Counter
+    from itertools import combinations
+
+    from cadence.operators import collaboration as op
+
+    monkeypatch.setattr(op, "PAIRS_AT_ONCE", 7)
+    rows = [(f"t{i % 5}", f"a{i * i % 37:02}") for i in range(150)] + [("alone", "a01"), ("solo", "nobody else")]
+    credits = spark.createDataFrame(rows, "name string, artist string")
+    want = Counter()
+    for title in {t for t, _ in rows}:
+        want.update(tuple(sorted(p)) for p in combinations([a for t, a in rows if t == title], 2) if p[0] != p[1])
+    pairs = op.title_pair_counts(credits, chunk=3)
+    assert sorted(map(tuple, pairs.collect())) == sorted((*pair, n) for pair, n in want.items())
+    partners = op.title_partner_counts(credits, chunk=3)
+    assert dict(map(tuple, partners.collect())) == Counter(a for pair in want for a in pair)
+    for found in (pairs, partners):
+        assert "artist2" not in "".join(x for x in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in x)
