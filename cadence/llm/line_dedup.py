@@ -290,7 +290,8 @@ def later_matches(docs: DataFrame) -> DataFrame:
     pairs = met(posted, PROPOSED)
     copies, pairs = pairs.where("first_doc is null").select("doc_id", "line"), pairs.where("first_doc is not null")
     similar = stored(_verified(docs, pairs), "similar_lines")
-    unsure = pairs.select("doc_id", "line", F.explode("more").alias("key")).distinct().join(similar, ["doc_id", "line"], "left_anti")
+    # A line of many near copies has candidates under each of its words, but most such lines are settled by now.
+    unsure = pairs.join(similar, ["doc_id", "line"], "left_anti").select("doc_id", "line", F.explode("more").alias("key")).distinct()
     # Mostly few rows, which needn't shuffle the others.
     unsure = stored(unsure, "unsure_lines")
     if not unsure.isEmpty():
