@@ -32,6 +32,18 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).distinct()
 
 
+def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(edges between numbers, names): ``names`` has each (node, number), numbers being in the order of the ids.
+
+    Rounds that send values along all edges shuffle numbers in place of long
+    ids. The edges are hash-partitioned by ``src`` and keep that partitioning.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = checkpointed(nodes_of(edges).orderBy("node").select("node", F.monotonically_increasing_id().alias("number")))
+    ends = edges.join(names.toDF("src", "from"), "src").join(names.toDF("dst", "to"), "dst")
+    return checkpointed(ends.select(F.col("from").alias("src"), F.col("to").alias("dst"), "w").repartition(parts, "src")), names
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
@@ -96,6 +108,7 @@ def pagerank(
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges, names = numbered(edges)
     totals = checkpointed(edges.groupBy("src").agg(F.sum("w").alias("total_w"), F.ceil(F.count(F.lit(1)) / HUB_EDGES).alias("mirrors")))
     n, grand, most = totals.agg(F.count(F.lit(1)), F.sum("total_w"), F.max("mirrors")).first()
     if n == 0:
@@ -138,7 +151,7 @@ def pagerank(
         ).first()[0] or 0.0
         checked = state
         if delta < tol:
-            return state.select("node", F.col("x").alias("rank"))
+            return state.select(F.col("node").alias("number"), F.col("x").alias("rank")).join(names, "number").select("node", "rank")
     raise RuntimeError(f"ranks still move by more than {tol} after {max_rounds} rounds")
 
 

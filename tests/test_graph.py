@@ -135,3 +135,14 @@ def test_pagerank_spreads_the_edges_of_a_hub(spark, monkeypatch):
     assert flow.groupBy(*on).count().agg(F.max("count")).first()[0] < 45
     assert flow.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < n
     edges.unpersist()
+
+
+def test_rounds_send_numbers_in_the_order_of_the_ids(spark):
+    from cadence.operators import graph as g
+
+    rows = [("b", "a", 1.0), ("a", "b", 1.0), ("é", "b", 2.0), ("b", "é", 2.0)]
+    edges, names = g.numbered(spark.createDataFrame(rows, "src string, dst string, w double"))
+    assert dict(edges.dtypes) == {"src": "bigint", "dst": "bigint", "w": "double"}
+    node = {r.number: r.node for r in names.collect()}
+    assert [node[n] for n in sorted(node)] == ["a", "b", "é"]
+    assert sorted((node[r.src], node[r.dst], r.w) for r in edges.collect()) == sorted(rows)
