@@ -184,8 +184,10 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     label weighing as its strongest edge), ties going to the smallest label.
     A fixed number of synchronous rounds keeps the cost predictable.
     """
-    labels = checkpointed(nodes_of(edges).select("node", F.col("node").alias("label")))
+    edges, names = numbered(edges)
+    labels = names.select(F.col("number").alias("node"), F.col("number").alias("label"))
     strongest = edges.groupBy(F.col("src").alias("node")).agg(F.max("w").alias("self_w"))
+    strongest = checkpointed(strongest)
     for _ in range(rounds):
         votes = (
             edges.join(labels.withColumnRenamed("node", "src"), "src")
@@ -198,4 +200,5 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
             F.min_by("label", F.struct(-F.col("score"), F.col("label"))).alias("label")
         )
         labels = checkpointed(best)
-    return labels.withColumnRenamed("label", "community")
+    named = labels.toDF("number", "label").join(names, "number").select("node", "label")
+    return named.join(names.toDF("community", "label"), "label").select("node", "community")
