@@ -149,3 +149,18 @@ def test_pairs_are_counted_without_being_shuffled(spark, monkeypatch):
     assert dict(map(tuple, partners.collect())) == Counter(a for pair in want for a in pair)
     for found in (pairs, partners):
         assert "artist2" not in "".join(x for x in found._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in x)
+
+
+def test_lists_of_partners_are_sorted_in_place_of_pairs(spark, monkeypatch):
+    """One title of many artists and some repeats: lists of one artist and count come from several blocks and rows."""
+    from cadence.operators import collaboration as op
+
+    monkeypatch.setattr(op, "PARTNERS_IN_ROW", 3)
+    rows = [("t", f"a{i:02}") for i in range(40)] + [("t", f"a{i:02}") for i in range(0, 40, 7)] + [("u", "é"), ("u", "Z"), ("u", "a01")]
+    credits = spark.createDataFrame(rows, "name string, artist string")
+    pairs = op.title_pair_counts(credits, chunk=5, ordered=True)
+    found = [tuple(r) for r in pairs.collect()]
+    assert found == sorted(map(tuple, op.title_pair_counts(credits).collect()), key=lambda r: (-r[2], r[0], r[1]))
+    assert len(found) == 40 * 39 // 2 + 3
+    sort = next(x for x in pairs._jdf.queryExecution().executedPlan().toString().split("\n") if "rangepartitioning" in x)
+    assert "artist2" not in sort and "partners" in sort
