@@ -164,3 +164,13 @@ def test_lists_of_partners_are_sorted_in_place_of_pairs(spark, monkeypatch):
     assert len(found) == 40 * 39 // 2 + 3
     sort = next(x for x in pairs._jdf.queryExecution().executedPlan().toString().split("\n") if "rangepartitioning" in x)
     assert "artist2" not in sort and "partners" in sort
+
+
+def test_network_stores_compressed_pairs_in_order(spark, tmp_path):
+    from cadence.sources.sinks import TSV_READ_OPTIONS
+
+    returned = c.collaboration_network(spark, _hand_catalog(spark, tmp_path), str(tmp_path / "out"))
+    files = sorted((tmp_path / "out/pairs").glob("part-*"))
+    assert files and all(f.name.endswith(".csv.gz") for f in files)
+    stored = [tuple(r) for f in files for r in spark.read.schema(returned.schema).options(**TSV_READ_OPTIONS).csv(str(f)).collect()]
+    assert stored == [tuple(r) for r in returned.collect()] == [("A", "B", 2), ("A", "C", 1), ("B", "C", 1), ("C", "D", 1)]
